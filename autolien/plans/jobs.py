@@ -47,9 +47,15 @@ def _reconciled(t: Tables, year: int, as_of: dt.date) -> DataFrame:
 
 # Landing and maps -----------------------------------------------------------
 
-def land_registrations(spark, root):
+def land_registrations(spark, root, out_root: str | None = None):
+    """Land the registration sheets (landed table partitioned by file month,
+    quarantine of rows whose status is not 'ok') and return the landed rows."""
+    from autolien.session import work_dir
     t = _t(spark, root)
-    return landing.land_registrations(check_registration_layout(t.registrations, t.path("registrations")))
+    regs = check_registration_layout(t.registrations, t.path("registrations"))
+    out = out_root or work_dir(spark, "landed_registrations")
+    landing.write_landed(landing.landed_registrations(regs), f"{out}/landed", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/landed").select(*landing.LANDED_KEY_COLUMNS)
 
 
 def lender_name_map(spark, root):
@@ -305,3 +311,23 @@ def daily_financing_cube(spark, root):
 
 def approx_distinct_vehicles_by_lender(spark, root):
     return analytics.approx_distinct_vehicles_by_lender(_base_v2(_t(spark, root)))
+
+
+# Publication ----------------------------------------------------------------
+
+def _published_root(spark: SparkSession, name: str) -> str:
+    from autolien.session import checkpoint_root
+    return f"{checkpoint_root(spark)}/autolien/published/{name}"
+
+
+def market_v1_publish(spark, root, out_root: str | None = None, year: int = REPORT_YEAR,
+                      as_of: dt.date = REPORT_AS_OF):
+    from autolien.plans.publish import publish_market_v1
+    return publish_market_v1(spark, root, out_root or _published_root(spark, "market_v1"), year, as_of)
+
+
+def market_v2_publish(spark, root, out_root: str | None = None, year: int = REPORT_YEAR,
+                      as_of: dt.date = REPORT_AS_OF):
+    from autolien.plans.publish import publish_market_v2
+    base = out_root or _published_root(spark, "market_v2")
+    return publish_market_v2(spark, root, f"{base}/dashboard", f"{base}/fact", year, as_of)

@@ -67,3 +67,32 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_shipped: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable by the Python workers, as
+    ``--py-files`` would: zip it once and add the zip to the session.
+
+    Only needed by the steps that run Python on executors (workbook decoding,
+    the heavy-hitter sketch); everything else stays in the JVM.
+    """
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    key = (id(spark.sparkContext), package_dir)
+    if key in _shipped:
+        return
+    name = os.path.basename(package_dir)
+    fd, zip_path = tempfile.mkstemp(prefix=f"{name}-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(zip_path, "w") as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(zip_path)
+    _shipped.add(key)

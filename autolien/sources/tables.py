@@ -55,3 +55,22 @@ def check_registration_layout(df: DataFrame, source: str) -> DataFrame:
     if problems:
         raise ValueError(f"registration sheet {source}: " + "; ".join(problems))
     return df
+
+
+# Columns of a registration sheet, in sheet order (positions 1 to 46); the
+# landed table adds source_file and source_row.
+REGISTRATION_SHEET_DDL = (
+    "vehicle_id string, reg_year int, reg_month int, reg_day int, brand string, line string, "
+    "family string, model_year int, body_type string, fuel string, market_type string, service string, "
+    "segment string, emissions string, department string, zone string, municipality string, "
+    "transit_office string, color string, engine_cc int, transmission string, owner_type string, "
+    "vin string, pledge1 string, creditor_id string, leasing string, lessor_id string, importer string, "
+    "origin_country string, assembly string, doors int, seats int, axles int, gross_weight_kg int, "
+    "traction string, plate_class string, registration_type string, owner_gender string, "
+    "owner_age_band string, owner_id_type string, power_hp int, homologation_code string, "
+    "seller_name string, price_band string, use_type string, pledge2 string"
+)
+
+# Working-day calendar file columns.
+CALENDAR_DDL = ("cal_day int, cal_month int, cal_year int, working_day int, holiday string, "
+                "month_working_days int, working_day_index int")

@@ -1,0 +1,70 @@
+"""Bounded-memory frequency sketch: mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into a summary of at
+most ``k`` counters; the summaries of all tasks are then merged by a
+``groupBy``.  Every estimate undercounts the true count by at most
+``N / (k + 1)`` (N = rows seen), so with ``k = 2000`` the error is below
+0.05% of N whatever the skew, and memory per task never exceeds ``k``
+counters plus one batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_COUNTERS = 2000
+_TOTAL = "__total__"
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    """Keep at most k counters: subtract the (k+1)-th largest count from all
+    and drop those left at zero or below (the Misra-Gries merge step)."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def _summarize(column: str, k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[column]
+            total += len(values)
+            batch = values.dropna().astype("int64").value_counts()
+            summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"key": summary.index.astype("int64"), "count": summary.values.astype("int64"),
+                            "kind": "item"})
+        yield pd.concat([out, pd.DataFrame({"key": [0], "count": [total], "kind": [_TOTAL]})])
+    return run
+
+
+def heavy_hitters(df: DataFrame, column: str, min_share: float, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+    """Keys of ``column`` (a bigint; nulls are counted in N but never
+    reported) whose estimated share of all rows is at least ``min_share``.
+
+    Returns ``(key, rows_est, share_est)``.  A key holding
+    ``min_share + 1/(counters+1)`` of the rows or more is always reported.
+    The merged summary holds at most ``counters`` keys per task and is kept
+    while the row total, a single number, is read from it.
+    """
+    from autolien.session import ship_package
+    ship_package(df.sparkSession)
+    summaries = df.select(column).mapInPandas(_summarize(column, counters),
+                                              "key bigint, count bigint, kind string")
+    merged = summaries.groupBy("kind", "key").agg(F.sum("count").alias("count")).persist()
+    row = merged.where(F.col("kind") == _TOTAL).agg(F.sum("count").alias("n")).first()
+    total = int(row["n"] or 0) if row else 0
+    items = merged.where(F.col("kind") == "item")
+    if total == 0:
+        return items.select(F.col("key"), F.col("count").cast("double").alias("rows_est"),
+                            F.lit(None).cast("double").alias("share_est")).limit(0)
+    out = items.withColumn("share_est", F.col("count") / F.lit(total))
+    return out.where(F.col("share_est") >= F.lit(min_share)).select(
+        F.col("key"), F.col("count").cast("double").alias("rows_est"), "share_est")

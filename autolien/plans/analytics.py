@@ -163,3 +163,17 @@ def working_day_calendar(working_days: DataFrame) -> DataFrame:
     passed through."""
     return working_days.select(date_from_parts("cal_year", "cal_month", "cal_day").alias("cal_date"),
                                "working_day", "holiday", "month_working_days", "working_day_index")
+
+
+def approx_lender_heavy_hitters(registrations: DataFrame, counters: int = 2000) -> DataFrame:
+    """Creditor tax ids carrying the largest shares of all registrations, in
+    one pass with bounded memory per task.
+
+    Estimates undercount by at most 1/(counters+1) of all rows (0.05% with
+    2000 counters).  Reporting ids estimated at 0.9% or more keeps every id
+    that truly holds 1% and no id under 0.9%."""
+    from autolien.functions import parse_tax_id
+    from autolien.operators.sketches import heavy_hitters
+    ids = registrations.select(parse_tax_id("creditor_id").alias("creditor_tax_id"))
+    hh = heavy_hitters(ids, "creditor_tax_id", min_share=0.009, counters=counters)
+    return hh.select(F.col("key").alias("creditor_tax_id"), "rows_est", "share_est")

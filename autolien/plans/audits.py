@@ -183,3 +183,19 @@ def registry_site_orphans(registry: DataFrame, sites: DataFrame) -> DataFrame:
     orphans = registry.where(F.col("site_id").isNotNull()).join(known, "site_id", "left_anti")
     return (orphans.groupBy("site_id")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("vehicle_id").alias("vehicles")))
+
+
+def vehicle_identity_clusters(registrations: DataFrame, registry: DataFrame) -> DataFrame:
+    """Group vehicle ids (whitespace removed) that share a VIN (upper-cased,
+    trimmed, non-empty) in either table, transitively.  ``cluster_id`` is the
+    smallest id of the cluster, ``size`` its number of ids."""
+    from autolien.operators.graph import bipartite_components
+    rows = (registrations.select("vehicle_id", "vin").unionByName(registry.select("vehicle_id", "vin"))
+            .where(F.col("vehicle_id").isNotNull())
+            .select(strip_ascii_whitespace("vehicle_id").alias("node"), F.upper(F.trim("vin")).alias("hub")))
+    nodes = rows.select("node").distinct()
+    edges = rows.where(F.col("hub").isNotNull() & (F.col("hub") != "")).select("node", "hub").distinct()
+    comp = bipartite_components(nodes, edges)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return comp.join(sizes, "component").select(F.col("node").alias("vehicle_id"),
+                                               F.col("component").alias("cluster_id"), "size")

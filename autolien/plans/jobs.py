@@ -331,3 +331,12 @@ def market_v2_publish(spark, root, out_root: str | None = None, year: int = REPO
     from autolien.plans.publish import publish_market_v2
     base = out_root or _published_root(spark, "market_v2")
     return publish_market_v2(spark, root, f"{base}/dashboard", f"{base}/fact", year, as_of)
+
+
+def approx_lender_heavy_hitters(spark, root):
+    return analytics.approx_lender_heavy_hitters(_t(spark, root).registrations)
+
+
+def vehicle_identity_clusters(spark, root):
+    t = _t(spark, root)
+    return audits.vehicle_identity_clusters(t.registrations, t.registry)

@@ -340,3 +340,28 @@ def approx_lender_heavy_hitters(spark, root):
 def vehicle_identity_clusters(spark, root):
     t = _t(spark, root)
     return audits.vehicle_identity_clusters(t.registrations, t.registry)
+
+
+# Models, forecasts and name matching -----------------------------------------
+
+def financing_propensity_model(spark, root):
+    from autolien.plans.models import financing_propensity_model as fit_and_score
+    return fit_and_score(_t(spark, root).registrations)
+
+
+def daily_registrations_forecast(spark, root, as_of: dt.date = REPORT_AS_OF):
+    from autolien.plans.forecast import daily_registrations_forecast as forecast
+    t = _t(spark, root)
+    return forecast(t.registrations, t.working_days, as_of)
+
+
+def showroom_name_matching(spark, root):
+    from autolien.plans.matching import showroom_name_matching as match
+    t = _t(spark, root)
+    return match(t.registry, t.showroom_alias, t.sites, t.zones)
+
+
+def lender_name_harmonization(spark, root):
+    from autolien.plans.matching import lender_name_harmonization as harmonize
+    t = _t(spark, root)
+    return harmonize(t.pledge_history, _names(t))

@@ -83,3 +83,40 @@ def attach_calendar(df: DataFrame, working_days: DataFrame, date_col: str) -> Da
     cond = ((F.year(d) == cal["cal_year"]) & (F.month(d) == cal["cal_month"])
             & (F.dayofmonth(d) == cal["cal_day"]))
     return df.join(cal, cond, "left").drop("cal_year", "cal_month", "cal_day")
+
+
+# Number of tasks the rows with a null join key are spread over.
+NULL_KEY_SPREAD = 64
+
+
+def spread_null_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                          nulls_match: bool = True, spread: int = NULL_KEY_SPREAD) -> DataFrame:
+    """Left outer shuffle join on one key that does not gather the rows with
+    a null key into one task.
+
+    Null keys hash to a single partition, and a null key can be the most
+    frequent key of a fact (missing vehicle ids).  Here each left row with a
+    null key gets a salt in ``[0, spread)`` from a hash of its own columns
+    (deterministic, so a recomputed task sends rows to the same place), and
+    the right side's null-key rows are repeated once per salt; non-null keys
+    use salt 0 and shuffle as usual.  With ``nulls_match`` false, null keys
+    match nothing, as in a plain equi-join.  The right key column is dropped.
+
+    The right side's null-key rows are repeated ``spread`` times, so use this
+    where they are few (for example a side deduplicated on the key, which has
+    at most one).
+    """
+    lk = F.col(left_key)
+    salt = F.when(lk.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))).otherwise(0)
+    l = left.withColumn("__null", lk.isNull()).withColumn("__salt", salt.cast("int"))
+    r = right.withColumnRenamed(right_key, "__rkey")
+    rk = F.col("__rkey")
+    if nulls_match:
+        r = (r.withColumn("__rnull", rk.isNull())
+             .withColumn("__rsalt", F.explode(F.when(rk.isNull(), F.sequence(F.lit(0), F.lit(spread - 1)))
+                                              .otherwise(F.array(F.lit(0))))))
+    else:
+        r = r.where(rk.isNotNull()).withColumn("__rnull", F.lit(False)).withColumn("__rsalt", F.lit(0))
+    cond = ((l["__null"] == r["__rnull"]) & (l["__salt"] == r["__rsalt"])
+            & l[left_key].eqNullSafe(r["__rkey"]))
+    return l.join(r, cond, "left").drop("__null", "__salt", "__rnull", "__rsalt", "__rkey")

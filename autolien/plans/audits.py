@@ -101,8 +101,9 @@ def registry_match_rate(registrations: DataFrame, registry: DataFrame) -> DataFr
     regs = (registrations.where(F.col("reg_year").isNotNull() & F.col("reg_month").isNotNull())
             .select("reg_year", "reg_month", "brand", "vehicle_id",
                     strip_ascii_whitespace("vehicle_id").alias("__vid_clean")))
-    joined = (regs.join(raw_ids, regs["vehicle_id"] == raw_ids["__raw"], "left")
-              .join(clean_ids, F.col("__vid_clean") == clean_ids["__clean"], "left"))
+    from autolien.operators.joins import spread_null_left_join
+    joined = spread_null_left_join(regs, raw_ids, "vehicle_id", "__raw", nulls_match=False)
+    joined = spread_null_left_join(joined, clean_ids, "__vid_clean", "__clean", nulls_match=False)
     return (joined.groupBy("reg_year", "reg_month", "brand")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("__raw_hit").alias("raw_matched"),

@@ -86,8 +86,9 @@ def reconciled_rows(window: DataFrame, first_financier: DataFrame) -> DataFrame:
     """Registry window rows with the pledge status their vehicle's first
     registration gives.  The right side has one row per vehicle id, so the
     join never multiplies rows."""
+    from autolien.operators.joins import spread_null_left_join
     right = first_financier.select(F.col("vehicle_id").alias("__vid"), "creditor_name", "pledge1", "fc")
-    joined = window.join(right, window["vehicle_id"].eqNullSafe(right["__vid"]), "left").drop("__vid")
+    joined = spread_null_left_join(window, right, "vehicle_id", "__vid")
     pledged = F.col("creditor_name").isNotNull()
     return (joined
             .withColumn("status", F.when(pledged, F.lit(CON_PRENDA)).otherwise(F.lit(SIN_PRENDA)))

@@ -106,3 +106,19 @@ def test_bounded_broadcast_respects_bound(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in big
+
+
+def test_spread_null_left_join_equals_plain_join(spark):
+    from collections import Counter
+
+    from autolien.operators.joins import spread_null_left_join
+    left = spark.createDataFrame([(None, 1), (None, 2), (None, 2), ("a", 3), ("b", 4), ("c", 5)],
+                                 "k string, v int")
+    right = spark.createDataFrame([(None, "n"), ("a", "x"), ("a", "y"), ("b", "z")], "rk string, w string")
+    safe = spread_null_left_join(left, right, "k", "rk", spread=4)
+    plain = left.join(right, left["k"].eqNullSafe(right["rk"]), "left").drop("rk")
+    assert Counter(map(tuple, safe.collect())) == Counter(map(tuple, plain.collect()))
+    strict = spread_null_left_join(left, right, "k", "rk", nulls_match=False, spread=4)
+    plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
+    assert Counter(map(tuple, strict.collect())) == Counter(map(tuple, plain.collect()))
+    assert safe.columns == ["k", "v", "w"]

@@ -113,7 +113,8 @@ def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: Dat
     left = count_by(base_v2, ["vehicle_id", *left_keys], "__nl")
     right = count_by(window.select(F.col("vehicle_id").alias("__vid"), "showroom", "dealer"),
                      ["__vid", "showroom", "dealer"], "__nr")
-    joined = left.join(right, left["vehicle_id"].eqNullSafe(right["__vid"]), "left")
+    # The right side's null-id rows are one per (showroom, dealer) pair.
+    joined = spread_null_left_join(left, right, "vehicle_id", "__vid")
     weighted = joined.withColumn("__n", F.col("__nl") * F.coalesce(F.col("__nr"), F.lit(1)))
     keys = ["reg_date", "brand", "financier", "financed", "showroom", "dealer", "fuel", "financing_type"]
     return attach_calendar(sum_by(weighted, keys, "__n", "vehicles"), working_days, "reg_date")

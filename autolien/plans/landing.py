@@ -44,7 +44,10 @@ def land_registrations(registrations: DataFrame) -> DataFrame:
 def write_landed(landed: DataFrame, landed_path: str, quarantine_path: str) -> None:
     """Write the landed table partitioned by file month and the rows whose
     status is not 'ok' to the quarantine table.  Both writes replace earlier
-    output, so a rerun after a stop gives the same tables."""
+    output, so a rerun after a stop gives the same tables.  The quarantine is
+    read from the written landed table (the status column is a partition-free
+    filter there), so the sheets are parsed once."""
     landed.write.mode("overwrite").partitionBy("file_month").parquet(landed_path)
-    (landed.where(F.col("row_status") != OK)
+    written = landed.sparkSession.read.parquet(landed_path)
+    (written.where(F.col("row_status") != OK)
      .write.mode("overwrite").partitionBy("file_month").parquet(quarantine_path))

@@ -177,3 +177,20 @@ def approx_lender_heavy_hitters(registrations: DataFrame, counters: int = 2000)
     ids = registrations.select(parse_tax_id("creditor_id").alias("creditor_tax_id"))
     hh = heavy_hitters(ids, "creditor_tax_id", min_share=0.009, counters=counters)
     return hh.select(F.col("key").alias("creditor_tax_id"), "rows_est", "share_est")
+
+
+def lender_concentration_monthly(base_v2: DataFrame) -> DataFrame:
+    """Monthly concentration of financing per brand: the Herfindahl-Hirschman
+    index of financier shares among financed registrations (1.0 when one
+    financier finances everything), with the number of financiers and the
+    leader's share.  Computed from per-(month, brand, financier) counts, so
+    the windows run over aggregated rows only."""
+    counts = count_by(_dated(base_v2).where(F.col("financed") == "SI"),
+                      ["month_start", "brand", "financier"], "vehicles")
+    w = Window.partitionBy("month_start", "brand")
+    shares = counts.withColumn("__share", F.col("vehicles") / F.sum("vehicles").over(w))
+    return (shares.groupBy("month_start", "brand")
+            .agg(F.sum("vehicles").alias("financed"),
+                 F.count(F.lit(1)).alias("financiers"),
+                 F.sum(F.col("__share") * F.col("__share")).alias("hhi"),
+                 F.max("__share").alias("leader_share")))

@@ -140,3 +140,26 @@ def site_daily_counts(fact: DataFrame, working_days: DataFrame, brand: str = SIT
     keys = ["reg_date", "line", "financier", "fila", "financed", "department", "municipality",
             "showroom", "country", "city", "longitude", "latitude", "family", "fuel", "financing_type"]
     return attach_calendar(count_by(df, keys, "q"), working_days, "reg_date")
+
+
+def registry_showroom_changes(registry: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Vehicles (raw id, null excluded) that the registry extracts of two
+    different years assign to different normalized showrooms: the first row
+    of each extract year per vehicle, compared with the next extract year.
+    These are the vehicles whose earlier showroom wins in the vehicle
+    dimension."""
+    df = normalize_showroom(registry.where(F.col("vehicle_id").isNotNull())
+                            .select("vehicle_id", "showroom", "extract_file", "source_row"), "showroom", aliases)
+    df = df.withColumn("extract_year", registry_extract_year()).where(F.col("extract_year").isNotNull())
+    first = keep_first(df, ["vehicle_id", "extract_year"], [F.col("extract_file"), F.col("source_row")],
+                       ["showroom"])
+    # After keep-first a vehicle has one row per extract year, so this window
+    # partition is as small as the number of extract years.
+    from pyspark.sql import Window
+    w = Window.partitionBy("vehicle_id").orderBy("extract_year")
+    pairs = (first.withColumn("later_year", F.lead("extract_year").over(w))
+             .withColumn("later_showroom", F.lead("showroom").over(w))
+             .where(F.col("later_year").isNotNull()))
+    changed = pairs.where(~F.col("showroom").eqNullSafe(F.col("later_showroom")))
+    return changed.select("vehicle_id", F.col("extract_year").alias("earlier_year"),
+                          F.col("showroom").alias("earlier_showroom"), "later_year", "later_showroom")

@@ -365,3 +365,14 @@ def lender_name_harmonization(spark, root):
     from autolien.plans.matching import lender_name_harmonization as harmonize
     t = _t(spark, root)
     return harmonize(t.pledge_history, _names(t))
+
+
+# Added reports ----------------------------------------------------------------
+
+def lender_concentration_monthly(spark, root):
+    return analytics.lender_concentration_monthly(_base_v2(_t(spark, root)))
+
+
+def registry_showroom_changes(spark, root):
+    t = _t(spark, root)
+    return dashboard.registry_showroom_changes(t.registry, dashboard.showroom_alias_map(t.showroom_alias))

@@ -3,6 +3,8 @@
 Both are row-level: one output row per input row, repeated rows kept.  The
 lender lookups are null-safe joins against a lender map of a few hundred rows,
 broadcast after a size check, so the registrations are never shuffled here.
+``names`` is the lender name map, or the raw rows of both maps (see
+:func:`autolien.plans.lenders.lender_names_by_tax_id`).
 """
 
 from __future__ import annotations

@@ -25,12 +25,17 @@ def _names(t: Tables) -> DataFrame:
     return lenders.lender_name_map(t.creditor_map, t.lessor_map)
 
 
+def _sheet_names(t: Tables) -> DataFrame:
+    # The raw map rows: the bases take the first name per map in one aggregation.
+    return lenders.lender_sheet_rows(t.creditor_map, t.lessor_map)
+
+
 def _base_v1(t: Tables, extra=()) -> DataFrame:
-    return bases.financed_registrations_v1(t.registrations, _names(t), extra)
+    return bases.financed_registrations_v1(t.registrations, _sheet_names(t), extra)
 
 
 def _base_v2(t: Tables) -> DataFrame:
-    return bases.financed_registrations_v2(t.registrations, _names(t))
+    return bases.financed_registrations_v2(t.registrations, _sheet_names(t))
 
 
 def _fact(t: Tables) -> DataFrame:

@@ -21,12 +21,29 @@ def lender_name_map(creditor_map: DataFrame, lessor_map: DataFrame) -> DataFrame
 
 def lender_names_by_tax_id(names: DataFrame) -> DataFrame:
     """Creditor and lessor names side by side, one row per tax id (null is a
-    key), so that both lookups on one id take a single join."""
+    key), so that both lookups on one id take a single join.  ``names`` is
+    either :func:`lender_name_map` output or the raw maps' union with
+    ``map``, ``tax_id``, ``entity`` and ``sheet_row``; with the order column
+    present, the first name per map is taken in the same single aggregation."""
+    has_order = "sheet_row" in names.columns
+
+    def first_of(kind: str, value):
+        if has_order:
+            return F.min_by(F.struct(value.alias("v")),
+                            F.when(F.col("map") == kind, F.col("sheet_row")))["v"]
+        return F.max(F.when(F.col("map") == kind, value))
+
     return (names.groupBy("tax_id")
-            .agg(F.max(F.when(F.col("map") == "creditor", F.col("entity"))).alias("creditor_entity"),
-                 F.max(F.when(F.col("map") == "lessor", F.col("entity"))).alias("lessor_entity"),
-                 F.max(F.when(F.col("map") == "creditor", F.col("entity_upper"))).alias("creditor_entity_upper"),
-                 F.max(F.when(F.col("map") == "lessor", F.col("entity_upper"))).alias("lessor_entity_upper")))
+            .agg(first_of("creditor", F.col("entity")).alias("creditor_entity"),
+                 first_of("lessor", F.col("entity")).alias("lessor_entity"),
+                 first_of("creditor", F.upper("entity")).alias("creditor_entity_upper"),
+                 first_of("lessor", F.upper("entity")).alias("lessor_entity_upper")))
+
+
+def lender_sheet_rows(creditor_map: DataFrame, lessor_map: DataFrame) -> DataFrame:
+    """Both maps' rows with the map they come from."""
+    return (creditor_map.select(F.lit("creditor").alias("map"), "tax_id", "entity", "sheet_row")
+            .unionByName(lessor_map.select(F.lit("lessor").alias("map"), "tax_id", "entity", "sheet_row")))
 
 
 def resolved_financier_id(pledge: str = "pledge2", leasing: str = "leasing",

@@ -13,6 +13,7 @@ run again.  The list of processed files is kept for progress only.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from autolien.session import work_dir
 
 HISTORY_SOURCE = "history"
 MONTH_COLUMNS = ["reg_year", "reg_month"]
+FILES_PER_MONTH = 4
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -51,7 +53,12 @@ def _replace_months(spark: SparkSession, ledger_path: str, new_rows: DataFrame,
         rebuilt = new_rows
     stage = work_dir(spark, "ledger_stage")
     rebuilt.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each month is written by at most FILES_PER_MONTH tasks (a hash of the
+    # row spreads a large month), instead of every task writing every month.
+    staged = spark.read.parquet(stage)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in staged.columns]), F.lit(FILES_PER_MONTH))
+    (staged.repartition(*[F.col(c) for c in MONTH_COLUMNS], spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH_COLUMNS).parquet(ledger_path))
 
 
@@ -61,7 +68,26 @@ def processed_files(spark: SparkSession, state_path: str) -> set[str]:
     return {r["source_file"] for r in spark.read.parquet(state_path).select("source_file").distinct().collect()}
 
 
-def refresh_ledger(spark: SparkSession, arrivals: DataFrame, pledge_history: DataFrame, names: DataFrame,
+def arrived_files(spark: SparkSession, arrivals: str | DataFrame) -> tuple[DataFrame, list[str]]:
+    """The arrived sheet rows and the sorted sheet file names.
+
+    ``arrivals`` is either a folder partitioned by ``source_file`` (one
+    sub-folder per arrived sheet) -- then the names come from the file
+    listing, no data is read, and a run reads only its own files through
+    partition pruning -- or a DataFrame of sheet rows."""
+    if isinstance(arrivals, str):
+        df = spark.read.parquet(arrivals)
+        names = set()
+        for path in df.inputFiles():
+            for part in path.split("/"):
+                if part.startswith("source_file="):
+                    names.add(unquote(part[len("source_file="):]))
+        return df, sorted(names)
+    # One value per sheet file, not the rows.
+    return arrivals, sorted(r["source_file"] for r in arrivals.select("source_file").distinct().collect())
+
+
+def refresh_ledger(spark: SparkSession, arrivals: str | DataFrame, pledge_history: DataFrame, names: DataFrame,
                    ledger_path: str, state_path: str, max_files: int | None = None) -> list[str]:
     """Process the next unprocessed arrived files (in file-name order, at most
     ``max_files``) into the ledger; returns the files processed.  The first
@@ -71,8 +97,7 @@ def refresh_ledger(spark: SparkSession, arrivals: DataFrame, pledge_history: Dat
         hist = history_rows(pledge_history).withColumn("source_file", F.lit(HISTORY_SOURCE))
         _replace_months(spark, ledger_path, hist, [HISTORY_SOURCE])
         spark.createDataFrame([(HISTORY_SOURCE,)], "source_file string").write.mode("append").parquet(state_path)
-    # The arrived file names: one value per sheet file, not the rows.
-    arrived = sorted(r["source_file"] for r in arrivals.select("source_file").distinct().collect())
+    arrivals, arrived = arrived_files(spark, arrivals)
     todo = [f for f in arrived if f not in done]
     if max_files is not None:
         todo = todo[:max_files]

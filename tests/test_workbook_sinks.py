@@ -85,12 +85,14 @@ def test_ledger_refresh_matches_full_ledger(spark, data_dir, tmp_path):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     names = lender_name_map(t.creditor_map, t.lessor_map)
     ledger_path, state = str(tmp_path / "ledger"), str(tmp_path / "state")
+    arrivals = str(tmp_path / "arrivals")
+    t.registrations.write.partitionBy("source_file").parquet(arrivals)
     runs = 0
-    while refresh_ledger(spark, t.registrations, t.pledge_history, names, ledger_path, state, max_files=3):
+    while refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path, state, max_files=3):
         runs += 1
     assert runs >= 2
     # Running again, and replaying one file with fresh progress, changes nothing.
-    refresh_ledger(spark, t.registrations, t.pledge_history, names, ledger_path, state)
+    refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path, state)
     one = t.registrations.where(F.col("source_file") == "01.012022-00.xlsx")
     refresh_ledger(spark, one, t.pledge_history, names, ledger_path, str(tmp_path / "state2"))
     got = read_ledger(spark, ledger_path)

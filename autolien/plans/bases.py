@@ -45,7 +45,7 @@ def _leasing_name(name_col: str):
 
 
 def financed_registrations_v1(registrations: DataFrame, names: DataFrame,
-                              extra: tuple[str, ...] = ()) -> DataFrame:
+                              extra: tuple[str, ...] = (), use_lessor_name: bool = False) -> DataFrame:
     """Registrations of every sheet with canonical brand, report date, creditor
     and lessor names and the first market job's financier label.
 
@@ -53,6 +53,8 @@ def financed_registrations_v1(registrations: DataFrame, names: DataFrame,
     name falls through to the pledge rule, so a known lessor's name is never
     used; otherwise a lease reads 'LEASING ' + creditor name ('NA' if none).
     ``extra`` input columns are carried through after the base columns.
+    With ``use_lessor_name`` a lease whose id has a lessor name reads
+    'LEASING ' + that name instead of falling through.
     """
     wide = lender_names_by_tax_id(names).select(
         "tax_id", F.col("creditor_entity").alias("creditor_name"),
@@ -63,9 +65,10 @@ def financed_registrations_v1(registrations: DataFrame, names: DataFrame,
                   F.upper("zone").alias("zone"), "family", "market_type", "pledge1", "leasing",
                   parse_tax_id("creditor_id").alias("creditor_tax_id"), *extra))
     df = lookup(df, wide, [("creditor_tax_id", "tax_id")], ["creditor_name", "lessor_name"])
-    financier = (F.when(flag_is("leasing") & F.col("lessor_name").isNull(), _leasing_name("creditor_name"))
-                 .when(flag_is("pledge1"), F.col("creditor_name"))
-                 .otherwise(F.lit(NO_INFO)))
+    financier = F.when(flag_is("leasing") & F.col("lessor_name").isNull(), _leasing_name("creditor_name"))
+    if use_lessor_name:
+        financier = financier.when(flag_is("leasing"), _leasing_name("lessor_name"))
+    financier = financier.when(flag_is("pledge1"), F.col("creditor_name")).otherwise(F.lit(NO_INFO))
     return df.withColumn("financier", financier).select(*V1_COLUMNS, *extra)
 
 

@@ -99,7 +99,8 @@ def brand_daily_counts(fact: DataFrame, working_days: DataFrame) -> DataFrame:
     return attach_calendar(count_by(fact, keys, "vehicles"), working_days, "reg_date")
 
 
-def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: DataFrame) -> DataFrame:
+def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: DataFrame,
+                        unique_right: bool = False) -> DataFrame:
     """Daily counts by brand, financier, showroom and dealer of the registry
     window, joined on the raw vehicle id (null matches null, every match
     counts).
@@ -107,8 +108,12 @@ def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: Dat
     Both sides are first counted per vehicle id and their own keys, and the
     join multiplies the counts: a vehicle id shared by many rows on both sides
     (null ids above all) then costs one row per distinct key pair instead of
-    one per row pair.
+    one per row pair.  With ``unique_right`` the window keeps one row per
+    vehicle id (the first by extract file and row), so no vehicle is
+    counted more than once.
     """
+    if unique_right:
+        window = keep_first(window, ["vehicle_id"], ["extract_file", "source_row"], ["showroom", "dealer"])
     left_keys = ["reg_date", "brand", "financier", "financed", "fuel", "financing_type"]
     left = count_by(base_v2, ["vehicle_id", *left_keys], "__nl")
     right = count_by(window.select(F.col("vehicle_id").alias("__vid"), "showroom", "dealer"),

@@ -82,10 +82,12 @@ def vehicle_first_financier(base_v1: DataFrame) -> DataFrame:
                       ["creditor_name", "pledge1", "family", "fc", "financier"])
 
 
-def reconciled_rows(window: DataFrame, first_financier: DataFrame) -> DataFrame:
+def reconciled_rows(window: DataFrame, first_financier: DataFrame, leasing_first: bool = False) -> DataFrame:
     """Registry window rows with the pledge status their vehicle's first
     registration gives.  The right side has one row per vehicle id, so the
-    join never multiplies rows."""
+    join never multiplies rows.  The financing type of a pledged vehicle is
+    'CREDITO'; with ``leasing_first``, a financier name containing LEASING
+    gives 'LEASING' first."""
     from autolien.operators.joins import spread_null_left_join
     right = first_financier.select(F.col("vehicle_id").alias("__vid"), "creditor_name", "pledge1", "fc")
     joined = spread_null_left_join(window, right, "vehicle_id", "__vid")
@@ -93,10 +95,18 @@ def reconciled_rows(window: DataFrame, first_financier: DataFrame) -> DataFrame:
     return (joined
             .withColumn("status", F.when(pledged, F.lit(CON_PRENDA)).otherwise(F.lit(SIN_PRENDA)))
             .withColumn("financier_val", F.when(pledged, F.upper("creditor_name")).otherwise(F.lit(SIN_PRENDA)))
-            .withColumn("financing_val", F.when(pledged, F.lit(CREDITO)).otherwise(F.lit(SIN_PRENDA)))
+            .withColumn("financing_val", _financing_val(pledged, leasing_first))
             .withColumn("cohort", cohort_label("reg_year", "reg_month")))
 
 
+def _financing_val(pledged, leasing_first: bool):
+    if leasing_first:
+        lease_named = F.coalesce(F.upper(F.col("creditor_name")).rlike("(LEASING)"), F.lit(False))
+        return (F.when(lease_named, F.lit("LEASING")).when(pledged, F.lit(CREDITO))
+                .otherwise(F.lit(SIN_PRENDA)))
+    return F.when(pledged, F.lit(CREDITO)).otherwise(F.lit(SIN_PRENDA))
+
+
 def pledge_status_reconciliation(reconciled: DataFrame) -> DataFrame:
     return reconciled.select("extract_file", "source_row", "vehicle_id", "cohort", "fc", "pledge1",
                              "status", "financier_val", "financing_val")

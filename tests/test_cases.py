@@ -99,3 +99,23 @@ def test_impossible_date_keeps_the_row(spark):
     df = regs(spark, [("V1", "NO", "NO", None)]).withColumn("reg_day", F.lit(31)).withColumn("reg_month", F.lit(2))
     out = bases.financed_registrations_v2(df, maps(spark, [], [])).collect()
     assert len(out) == 1 and out[0]["reg_date"] is None
+
+
+def test_options_lessor_name_leasing_first_unique_right(spark):
+    df = regs(spark, [("V1", "NO", "SI", "200"), ("V2", "SI", "NO", "100")])
+    names = maps(spark, [(100, "Leasing X"), (200, "Banco B")], [(200, "Renting C")])
+    v1 = {r["vehicle_id"]: r["financier"] for r in
+          bases.financed_registrations_v1(df, names, use_lessor_name=True).collect()}
+    assert v1 == {"V1": "LEASING Renting C", "V2": "Leasing X"}
+    first = market_v1.vehicle_first_financier(bases.financed_registrations_v1(df, names))
+    window = market_v1.registry_window(registry(spark, [("V2", 2022, 6, "s"), ("V2", 2022, 6, "t")]),
+                                       2022, dt.date(2022, 6, 15))
+    rows = market_v1.reconciled_rows(window, first, leasing_first=True).collect()
+    assert {r["financing_val"] for r in rows} == {"LEASING"}
+    wd = spark.createDataFrame([], "cal_day int, cal_month int, cal_year int, working_day int, holiday string, "
+                                   "month_working_days int, working_day_index int")
+    base = bases.financed_registrations_v2(df, names)
+    every = dashboard.dealer_daily_counts(base, window, wd)
+    unique = dashboard.dealer_daily_counts(base, window, wd, unique_right=True)
+    assert sum(r["vehicles"] for r in every.collect()) == 3
+    assert sum(r["vehicles"] for r in unique.collect()) == 2

@@ -13,7 +13,7 @@ from autolien.functions import cohort_label, file_report_date, is_monthly_sheet
 from autolien.operators.counts import count_by
 from autolien.operators.dedup import keep_first
 
-# The reporting period of the registration sheets: the reference year and the
+# The reporting period of the registration sheets: the reporting year and the
 # day the reports are run for.
 REPORT_YEAR = 2022
 REPORT_AS_OF = dt.date(2022, 6, 15)

@@ -17,6 +17,7 @@ def one_col(spark, values, ddl):
 
 
 def test_parse_tax_id(spark):
+    # Made-up tax id texts in the forms the sheets use.
     cases = {
         "8.60123456E8": 860123456, " 12 ": 12, "860123456": 860123456, "12.0": 12, "+5": 5,
         "1.5": None, "860.123.456": None, "N/A": None, "SIN DATO": None, "-": None, "": None,
@@ -87,6 +88,7 @@ def test_keep_first_uses_order_and_null_key(spark):
 
 
 def test_null_safe_lookup_matches_null(spark):
+    # Made-up ids and names.
     left = spark.createDataFrame([(None,), (1,), (3,)], "id bigint")
     right = spark.createDataFrame([(None, "nulls"), (1, "one")], "tax_id bigint, name string")
     got = {r["id"]: r["name"] for r in lookup(left, right, [("id", "tax_id")], ["name"]).collect()}

@@ -15,6 +15,8 @@ from autolien.sources.tables import Tables
 from autolien.sources.workbook import check_headers, read_workbook_cells, repair_headers, typed_sheet
 from pyspark.sql import types as T
 
+# A made-up workbook: two sheets, shared, inline and rich strings, a skipped
+# cell, a missing row, a boolean and a fraction.
 SHEET = """<?xml version="1.0" encoding="UTF-8"?>
 <worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
 <row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>1</v></c><c r="D1" t="inlineStr"><is><t>N</t></is></c></row>

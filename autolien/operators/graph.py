@@ -1,5 +1,5 @@
 """Connected components of a bipartite node-hub graph by min-label
-propagation.
+propagation with pointer jumping.
 
 Nodes are linked through hubs (here: vehicle ids through the VINs they
 carry).  Each round, every hub takes the smallest label of its nodes and
@@ -28,9 +28,15 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     for i in range(max_rounds):
         hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         offered = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offered", "label")).alias("label"),
-                       (F.coalesce(F.col("offered") < F.col("label"), F.lit(False))).alias("changed")))
+        step = (labels.join(offered, "node", "left")
+                .select("node", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("offered", "label")).alias("label")))
+        # Pointer jumping: take the label of the node named by the label, which
+        # halves label chains and brings the rounds down to about log(diameter).
+        parent = step.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
+        new = (step.join(parent, step["label"] == parent["__p"], "left")
+               .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label"), "old")
+               .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.where("changed").limit(1).count()
         labels.unpersist()

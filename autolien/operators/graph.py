@@ -13,9 +13,23 @@ rounds, into the shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder, computing it once (it is kept
+    in memory while the checkpoint is written)."""
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
 
 def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
                          checkpoint_every: int = 4) -> DataFrame:
@@ -23,8 +37,8 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     component is the smallest node (binary order) reachable through hubs."""
     from autolien.session import checkpoint_root
     checkpoint_root(nodes.sparkSession)
-    edges = edges.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = _checkpointed(edges.select("node", "hub").distinct())
+    labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for i in range(max_rounds):
         hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         offered = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered")))
@@ -37,10 +51,13 @@ def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         new = (step.join(parent, step["label"] == parent["__p"], "left")
                .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label"), "old")
                .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        t0 = time.time()
         changed = new.where("changed").limit(1).count()
+        log.debug("round %d: %.1f s", i + 1, time.time() - t0)
         labels.unpersist()
         labels = new.select("node", "label")
         if changed == 0:
+            log.info("components converged after %d rounds", i + 1)
             break
     return labels.withColumnRenamed("label", "component")

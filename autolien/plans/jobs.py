@@ -45,6 +45,15 @@ def _fact(t: Tables) -> DataFrame:
         dashboard.site_dimension(t.sites))
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Write a report table, replacing the previous one, and return it as
+    read back from the written files."""
+    from autolien.session import checkpoint_root
+    path = f"{out_root or checkpoint_root(spark) + '/autolien/tables'}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _reconciled(t: Tables, year: int, as_of: dt.date) -> DataFrame:
     return market_v1.reconciled_rows(market_v1.registry_window(t.registry, year, as_of),
                                      market_v1.vehicle_first_financier(_base_v1(t)))
@@ -87,23 +96,30 @@ def lender_map_conflicts(spark, root):
 
 # Ledger ---------------------------------------------------------------------
 
-def pledge_ledger(spark, root):
+def pledge_ledger(spark, root, out_root: str | None = None):
     t = _t(spark, root)
-    return ledger.pledge_ledger(t.registrations, t.pledge_history, _names(t))
+    return _written(spark, ledger.pledge_ledger(t.registrations, t.pledge_history, _names(t)),
+                    "pledge_ledger", out_root)
 
 
-def pledge_ledger_exclusive(spark, root):
+def pledge_ledger_exclusive(spark, root, out_root: str | None = None):
     t = _t(spark, root)
-    return ledger.pledge_ledger_exclusive(t.registrations, t.pledge_history, _names(t))
+    return _written(spark, ledger.pledge_ledger_exclusive(t.registrations, t.pledge_history, _names(t)),
+                    "pledge_ledger_exclusive", out_root)
 
 
-def pledge_consolidated(spark, root):
+def pledge_consolidated(spark, root, out_root: str | None = None):
+    """Writes the consolidated table with every input column; returns its
+    identifying and routing columns."""
     t = _t(spark, root)
-    return ledger.pledge_consolidated(t.registrations, _names(t))
+    full = _written(spark, ledger.pledge_consolidated_full(t.registrations, _names(t)),
+                    "pledge_consolidated", out_root)
+    return full.select(*ledger.CONSOLIDATED_COLUMNS)
 
 
 def lender_yearly_pledges(spark, root):
-    return ledger.lender_yearly_pledges(pledge_ledger(spark, root))
+    t = _t(spark, root)
+    return ledger.lender_yearly_pledges(ledger.pledge_ledger(t.registrations, t.pledge_history, _names(t)))
 
 
 def history_overlap_audit(spark, root):
@@ -117,24 +133,29 @@ def financed_registrations_v1(spark, root):
     return _base_v1(_t(spark, root))
 
 
-def unmapped_creditor_audit(spark, root):
-    return market_v1.unmapped_creditor_audit(_base_v1(_t(spark, root)))
+def unmapped_creditor_audit(spark, root, out_root: str | None = None):
+    return _written(spark, market_v1.unmapped_creditor_audit(_base_v1(_t(spark, root))),
+                    "unmapped_creditor_audit", out_root)
 
 
-def brand_counts_v1(spark, root):
-    return market_v1.brand_counts_v1(_base_v1(_t(spark, root)))
+def brand_counts_v1(spark, root, out_root: str | None = None):
+    return _written(spark, market_v1.brand_counts_v1(_base_v1(_t(spark, root))), "brand_counts_v1", out_root)
 
 
-def vehicle_financier_extract(spark, root):
-    return market_v1.vehicle_financier_extract(_base_v1(_t(spark, root)))
+def vehicle_financier_extract(spark, root, out_root: str | None = None):
+    return _written(spark, market_v1.vehicle_financier_extract(_base_v1(_t(spark, root))),
+                    "vehicle_financier_extract", out_root)
 
 
-def registry_window(spark, root, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF):
-    return market_v1.registry_window(_t(spark, root).registry, year, as_of)
+def registry_window(spark, root, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF,
+                    out_root: str | None = None):
+    return _written(spark, market_v1.registry_window(_t(spark, root).registry, year, as_of),
+                    "registry_window", out_root)
 
 
-def vehicle_first_financier(spark, root):
-    return market_v1.vehicle_first_financier(_base_v1(_t(spark, root)))
+def vehicle_first_financier(spark, root, out_root: str | None = None):
+    return _written(spark, market_v1.vehicle_first_financier(_base_v1(_t(spark, root))),
+                    "vehicle_first_financier", out_root)
 
 
 def pledge_status_reconciliation(spark, root, year: int = REPORT_YEAR, as_of: dt.date = REPORT_AS_OF):
@@ -179,8 +200,8 @@ def site_zones(spark, root):
                                 dashboard.zone_dimension(t.zones, dashboard.showroom_alias_map(t.showroom_alias)))
 
 
-def industry_enriched_fact(spark, root):
-    return _fact(_t(spark, root))
+def industry_enriched_fact(spark, root, out_root: str | None = None):
+    return _written(spark, _fact(_t(spark, root)), "industry_enriched_fact", out_root)
 
 
 def brand_daily_counts(spark, root):

@@ -19,7 +19,9 @@ def plan(df, capsys):
 
 
 def test_registry_window_filter_reaches_scan(spark, sf001, capsys):
-    text = plan(jobs.registry_window(spark, sf001), capsys)
+    from autolien.plans.market_v1 import registry_window
+    from autolien.sources.tables import Tables
+    text = plan(registry_window(Tables(spark, sf001).registry), capsys)
     assert "PushedFilters: [IsNotNull(reg_year), IsNotNull(reg_month), EqualTo(reg_year,2022), GreaterThanOrEqual(reg_month,5)]" in text
 
 

@@ -4,7 +4,6 @@ names."""
 
 import datetime as dt
 import math
-import os
 
 import duckdb
 from pyspark.sql import functions as F

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from autolien.functions import (brand_canonical, cohort_label, date_from_parts, file_report_date,
                                 flag_is, market_report_date, parse_tax_id, strip_ascii_whitespace,
                                 tax_id_text)

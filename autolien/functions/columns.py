@@ -51,7 +51,9 @@ def parse_tax_id(c) -> Column:
     null.
     """
     text = F.trim(_col(c))
-    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,18)"))
+    # Leading zeros do not count towards the decimal's precision.
+    digits = F.regexp_replace(text, r"^([+-]?)0+([0-9])", "$1$2")
+    number = F.when(text.rlike(NUMBER_PATTERN), digits.try_cast("decimal(38,18)"))
     return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 

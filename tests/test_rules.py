@@ -20,6 +20,7 @@ def test_parse_tax_id(spark):
         "1.5": None, "860.123.456": None, "N/A": None, "SIN DATO": None, "-": None, "": None,
         "0": 0, "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
         "1e30": None, "\t12": None, "12a": None, None: None,
+        "000000000000000000000000012": 12, "-0007": -7, "00.5e1": 5,
     }
     df = one_col(spark, list(cases), "s string").select("s", parse_tax_id("s").alias("v"))
     got = {r["s"]: r["v"] for r in df.collect()}

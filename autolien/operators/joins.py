@@ -89,34 +89,56 @@ def attach_calendar(df: DataFrame, working_days: DataFrame, date_col: str) -> Da
 NULL_KEY_SPREAD = 64
 
 
+def sample_hot_keys(df: DataFrame, key: str, min_share: float = 0.01, fraction: float = 0.01,
+                    seed: int = 17) -> list:
+    """Non-null values of ``key`` holding at least ``min_share`` of a sample
+    of the rows: the keys to spread in a join.  At most ``1 / min_share``
+    values can qualify, so the list is small whatever the data size; the
+    sample only decides the plan, every row is still joined."""
+    sample = df.select(key).sample(fraction=fraction, seed=seed)
+    total = sample.count()
+    if total == 0:
+        return []
+    hot = (sample.where(F.col(key).isNotNull()).groupBy(key).count()
+           .where(F.col("count") >= F.lit(min_share * total)))
+    return [r[key] for r in hot.collect()]
+
+
 def spread_null_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                          nulls_match: bool = True, spread: int = NULL_KEY_SPREAD) -> DataFrame:
-    """Left outer shuffle join on one key that does not gather the rows with
-    a null key into one task.
+                          nulls_match: bool = True, spread: int = NULL_KEY_SPREAD,
+                          hot_keys: list | None = None) -> DataFrame:
+    """Left outer shuffle join on one key that does not gather the rows of a
+    null key, or of a known hot key, into one task.
 
     Null keys hash to a single partition, and a null key can be the most
     frequent key of a fact (missing vehicle ids).  Here each left row with a
-    null key gets a salt in ``[0, spread)`` from a hash of its own columns
-    (deterministic, so a recomputed task sends rows to the same place), and
-    the right side's null-key rows are repeated once per salt; non-null keys
-    use salt 0 and shuffle as usual.  With ``nulls_match`` false, null keys
-    match nothing, as in a plain equi-join.  The right key column is dropped.
-
-    The right side's null-key rows are repeated ``spread`` times, so use this
-    where they are few (for example a side deduplicated on the key, which has
-    at most one).
+    null key (or a key in ``hot_keys``) gets a salt in ``[0, spread)`` from a
+    hash of its own columns (deterministic, so a recomputed task sends rows
+    to the same place), and the right side's rows with those keys are
+    repeated once per salt; other keys use salt 0 and shuffle as usual.
+    With ``nulls_match`` false, null keys match nothing, as in a plain
+    equi-join.  The right key column is dropped.
+
+    The right side's null-key and hot-key rows are repeated ``spread`` times,
+    so use this where they are few (for example a side deduplicated on the
+    key, which has at most one row per key).
     """
     lk = F.col(left_key)
-    salt = F.when(lk.isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))).otherwise(0)
+    spread_left = lk.isNull()
+    if hot_keys:
+        spread_left = spread_left | F.coalesce(lk.isin(*hot_keys), F.lit(False))
+    salt = F.when(spread_left, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))).otherwise(0)
     l = left.withColumn("__null", lk.isNull()).withColumn("__salt", salt.cast("int"))
     r = right.withColumnRenamed(right_key, "__rkey")
     rk = F.col("__rkey")
-    if nulls_match:
-        r = (r.withColumn("__rnull", rk.isNull())
-             .withColumn("__rsalt", F.explode(F.when(rk.isNull(), F.sequence(F.lit(0), F.lit(spread - 1)))
-                                              .otherwise(F.array(F.lit(0))))))
-    else:
-        r = r.where(rk.isNotNull()).withColumn("__rnull", F.lit(False)).withColumn("__rsalt", F.lit(0))
+    if not nulls_match:
+        r = r.where(rk.isNotNull())
+    spread_right = rk.isNull()
+    if hot_keys:
+        spread_right = spread_right | F.coalesce(rk.isin(*hot_keys), F.lit(False))
+    r = (r.withColumn("__rnull", rk.isNull())
+         .withColumn("__rsalt", F.explode(F.when(spread_right, F.sequence(F.lit(0), F.lit(spread - 1)))
+                                          .otherwise(F.array(F.lit(0))))))
     cond = ((l["__null"] == r["__rnull"]) & (l["__salt"] == r["__rsalt"])
             & l[left_key].eqNullSafe(r["__rkey"]))
     return l.join(r, cond, "left").drop("__null", "__salt", "__rnull", "__rsalt", "__rkey")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from autolien.functions import strip_ascii_whitespace
 from autolien.operators.counts import count_by, sum_by
 from autolien.operators.dedup import keep_first
-from autolien.operators.joins import attach_calendar, bounded_broadcast, spread_null_left_join
+from autolien.operators.joins import (attach_calendar, bounded_broadcast, sample_hot_keys,
+                                     spread_null_left_join)
 
 BRANDS_BY_LINE = ("KIA", "NISSAN", "RENAULT")
 SITE_BRAND = "RENAULT"
@@ -80,14 +81,16 @@ def industry_enriched_fact(base_v2: DataFrame, vehicle_dim: DataFrame, site_dim:
     multiply rows.
 
     The vehicle dimension grows with the registry, so that join shuffles,
-    with the null-id rows spread over many tasks (adaptive execution splits
-    any other hot id's partition); the site sheet is fixed and broadcast after
-    a size check.
+    with the rows of a null id, or of an id a sample shows to be hot, spread
+    over many tasks; the site sheet is fixed and broadcast after a size
+    check.
     """
     base = base_v2.withColumn("vehicle_id", strip_ascii_whitespace("vehicle_id"))
     vd = vehicle_dim.select(F.col("vehicle_id").alias("__vid"), "showroom", "site_id")
-    # The dimension holds at most one null id (it is deduplicated on the raw id).
-    joined = spread_null_left_join(base, vd, "vehicle_id", "__vid")
+    # The dimension holds at most one row per raw id, so a null or hot id has
+    # few right rows to repeat.
+    hot = sample_hot_keys(base, "vehicle_id")
+    joined = spread_null_left_join(base, vd, "vehicle_id", "__vid", hot_keys=hot)
     sd = bounded_broadcast(site_dim.select(F.col("site_id").alias("__sid"), "site_name", "country",
                                            "city", "longitude", "latitude"))
     return joined.join(sd, joined["site_id"].eqNullSafe(sd["__sid"]), "left").drop("__sid")

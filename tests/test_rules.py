@@ -122,3 +122,18 @@ def test_spread_null_left_join_equals_plain_join(spark):
     plain = left.join(right, left["k"] == right["rk"], "left").drop("rk")
     assert Counter(map(tuple, strict.collect())) == Counter(map(tuple, plain.collect()))
     assert safe.columns == ["k", "v", "w"]
+
+
+def test_hot_keys_are_spread_and_joined_once(spark):
+    from collections import Counter
+
+    from autolien.operators.joins import sample_hot_keys, spread_null_left_join
+    # Made-up keys: 'hot' holds most rows.
+    left = spark.createDataFrame([("hot", i) for i in range(300)] + [("a", 1), (None, 2), ("b", 3)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("hot", "h"), ("a", "x"), (None, "n")], "rk string, w string")
+    hot = sample_hot_keys(left, "k", min_share=0.2, fraction=0.5)
+    assert hot == ["hot"]
+    got = spread_null_left_join(left, right, "k", "rk", spread=8, hot_keys=hot)
+    want = left.join(right, left["k"].eqNullSafe(right["rk"]), "left").drop("rk")
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))

@@ -101,9 +101,13 @@ def registry_match_rate(registrations: DataFrame, registry: DataFrame) -> DataFr
     regs = (registrations.where(F.col("reg_year").isNotNull() & F.col("reg_month").isNotNull())
             .select("reg_year", "reg_month", "brand", "vehicle_id",
                     strip_ascii_whitespace("vehicle_id").alias("__vid_clean")))
-    from autolien.operators.joins import spread_null_left_join
-    joined = spread_null_left_join(regs, raw_ids, "vehicle_id", "__raw", nulls_match=False)
-    joined = spread_null_left_join(joined, clean_ids, "__vid_clean", "__clean", nulls_match=False)
+    from autolien.operators.joins import sample_hot_keys, spread_null_left_join
+    # Both id lists are distinct, so a null or sampled hot id has at most one
+    # right row to repeat.
+    joined = spread_null_left_join(regs, raw_ids, "vehicle_id", "__raw", nulls_match=False,
+                                   hot_keys=sample_hot_keys(regs, "vehicle_id"))
+    joined = spread_null_left_join(joined, clean_ids, "__vid_clean", "__clean", nulls_match=False,
+                                   hot_keys=sample_hot_keys(regs, "__vid_clean"))
     return (joined.groupBy("reg_year", "reg_month", "brand")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count("__raw_hit").alias("raw_matched"),

@@ -85,12 +85,14 @@ def vehicle_first_financier(base_v1: DataFrame) -> DataFrame:
 def reconciled_rows(window: DataFrame, first_financier: DataFrame, leasing_first: bool = False) -> DataFrame:
     """Registry window rows with the pledge status their vehicle's first
     registration gives.  The right side has one row per vehicle id, so the
-    join never multiplies rows.  The financing type of a pledged vehicle is
+    join never multiplies rows; null and sampled hot ids are spread over
+    many tasks.  The financing type of a pledged vehicle is
     'CREDITO'; with ``leasing_first``, a financier name containing LEASING
     gives 'LEASING' first."""
-    from autolien.operators.joins import spread_null_left_join
+    from autolien.operators.joins import sample_hot_keys, spread_null_left_join
     right = first_financier.select(F.col("vehicle_id").alias("__vid"), "creditor_name", "pledge1", "fc")
-    joined = spread_null_left_join(window, right, "vehicle_id", "__vid")
+    joined = spread_null_left_join(window, right, "vehicle_id", "__vid",
+                                   hot_keys=sample_hot_keys(window, "vehicle_id"))
     pledged = F.col("creditor_name").isNotNull()
     return (joined
             .withColumn("status", F.when(pledged, F.lit(CON_PRENDA)).otherwise(F.lit(SIN_PRENDA)))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from autolien.llm.common import by_batch, ship_package
 from autolien.llm.hashed_words import hashed_words, mixed, shingle_hashes
-from autolien.operators.graph import bipartite_components
 from autolien.session import work_dir
 
 PERCENT = 80
@@ -204,20 +203,44 @@ def linked(blocks: DataFrame, exact: bool) -> DataFrame:
     path = work_dir(spark, "links")
     searched(dealt.unionByName(everywhere), "cell").write.parquet(path)
     first = spark.read.parquet(path)
-    parts = groups(first, blocks.join(large, "block", "left_semi").select(F.col("set_id").alias("node")))
-    open_blocks = (dealt.where("cells > 1").join(parts.withColumnRenamed("node", "set_id"), "set_id").groupBy("block")
+    parts = groups(first).withColumnRenamed("node", "set_id")
+    open_blocks = (dealt.where("cells > 1").join(parts, "set_id", "left")
+                   .withColumn("component", F.coalesce("component", "set_id")).groupBy("block")
                    .agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("block"))
     pairs = (dealt.join(open_blocks, "block", "left_semi").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
              .where("other <> cell").withColumn("x", F.least("cell", "other")).withColumn("y", F.greatest("cell", "other")))
     return first.unionByName(searched(pairs, "x", "y"))
 
 
-def groups(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
-    """``(node, component)`` of the nodes that ``edges(node, hub)`` connects."""
-    own = edges.select(F.col("hub").alias("node"), "hub")
-    edges = edges.unionByName(own)
-    all_nodes = edges.select("node") if nodes is None else edges.select("node").unionByName(nodes)
-    return bipartite_components(all_nodes, edges)
+def groups(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of the nodes that ``edges(node, hub)`` connects; the
+    component is its smallest node.
+
+    Each round ties every node's larger neighbours, then its smaller ones, to the
+    smallest node around it, until each component is a star.  Rounds are written
+    out, so neither the plan nor what a lost executor costs grows with them."""
+    spark = edges.sparkSession
+
+    def tied(pairs: DataFrame, larger: bool) -> DataFrame:
+        around = pairs.union(pairs.select("hub", "node")) if larger else pairs
+        low = around.groupBy("node").agg(F.min("hub").alias("low")).withColumn("low", F.least("node", "low"))
+        joined = around.join(low, "node")
+        if larger:
+            return joined.where("hub > node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
+        rest = joined.where("hub <> low").select(F.col("hub").alias("node"), F.col("low").alias("hub"))
+        return rest.union(low.select("node", F.col("low").alias("hub"))).distinct()
+
+    pairs = edges.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).where("node <> hub").distinct()
+    before = None
+    while True:
+        path = work_dir(spark, "components")
+        tied(tied(pairs, True), False).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "hub"))).first()
+        if state == before:
+            break
+        before = state
+    return pairs.select("node", F.col("hub").alias("component")).union(pairs.select("hub", "hub").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolien.llm.common import bound
+from autolien.session import work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
@@ -76,11 +77,13 @@ def boilerplate_words(docs: DataFrame, max_documents: int = 50, max_share: float
     host = F.coalesce("source", F.lit(""))
     lines = F.filter(F.transform(F.split("text", "\n"), lambda s: F.struct(
         F.xxhash64(normalised(s)).alias("line"), F.size(words_of(s)).alias("words"))), lambda s: s["words"] > 0)
-    per_doc = docs.where("text IS NOT NULL").select("doc_id", host.alias("host"), F.xxhash64("text").alias("copy"),
-                                                    F.explode(lines).alias("s")).select("doc_id", "host", "copy", "s.*")
+    # Hashes are a small part of the texts: they are written, not computed twice.
+    path = work_dir(docs.sparkSession, "line-hashes")
+    (docs.where("text IS NOT NULL").select("doc_id", host.alias("host"), F.xxhash64("text").alias("copy"), F.explode(lines).alias("s"))
+     .select("doc_id", "host", "copy", "s.*").write.parquet(path))
+    per_doc = docs.sparkSession.read.parquet(path)
     # Sizes count documents, so the copies of one count once here too.
-    hosts = (docs.where("text IS NOT NULL").select(host.alias("host"), F.xxhash64("text").alias("copy")).distinct()
-             .groupBy("host").count())
+    hosts = per_doc.select("host", "copy").distinct().groupBy("host").count()
     shared = (per_doc.groupBy("host", "line", "copy").agg(F.min("doc_id").alias("first"))
               .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("copy", "first").alias("first_copy"))
               .where(F.col("n") > max_documents).join(hosts, "host").where(F.col("n") > max_share * F.col("count"))

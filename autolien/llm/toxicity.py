@@ -10,8 +10,9 @@ to be frequent in toxic texts doesn't raise a score.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,8 +62,7 @@ def fit(rows: list[tuple[list[str], int]], sparsity: float = 1e-3, fairness: flo
     if positive in (0, len(rows)):
         share = np.clip(positive / len(rows), 0.01, 0.99) if rows else 0.01
         return ToxicityModel(float(np.log(share / (1 - share))), {})
-    sets = [features(set(w)) for w, _ in rows]
-    seen = {label: Counter(f for s, (_, y) in zip(sets, rows) if y == label for f in s) for label in (0, 1)}
+    seen = {label: Counter(f for words, y in rows if y == label for f in features(set(words))) for label in (0, 1)}
     # A feature whose share of texts hardly differs by label would get no weight.
     vocabulary = sorted(f for f in seen[0].keys() | seen[1].keys() if seen[0][f] + seen[1][f] >= min_documents
                         and abs(seen[1][f] / positive - seen[0][f] / (len(rows) - positive)) >= 4 * sparsity)
@@ -70,16 +70,18 @@ def fit(rows: list[tuple[list[str], int]], sparsity: float = 1e-3, fairness: flo
     swapped = [(i, features({SWAPS.get(w, w) for w in words})) for i, (words, _) in enumerate(rows)
                if not SWAPS.keys().isdisjoint(words)]
 
-    def entries(bags: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        at = [(r, number[f]) for r, bag in enumerate(bags) for f in bag if f in number]
-        return tuple(np.array(at, np.int32).reshape(-1, 2).T)
+    def entries(bags: Iterable[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Row and feature of each entry of a sparse matrix."""
+        columns = [np.array([number[f] for f in number.keys() & bag], np.int32) for bag in bags]
+        return (np.repeat(np.arange(len(columns)), [len(c) for c in columns]),
+                np.concatenate([np.empty(0, np.int32), *columns]))
 
     y = np.array([label for _, label in rows], float)
     share = np.where(y == 1, 0.5 / positive, 0.5 / (len(rows) - positive))
-    row, col = entries(sets)
+    row, col = entries(features(set(words)) for words, _ in rows)
     # Rows of differences between a text and its counterfactual.
-    more_row, more_col = entries([sets[i] for i, _ in swapped])
-    less_row, less_col = entries([s for _, s in swapped])
+    more_row, more_col = entries(features(set(rows[i][0])) for i, _ in swapped)
+    less_row, less_col = entries(s for _, s in swapped)
     size, pairs = len(vocabulary), max(1, len(swapped))
     w, bias = np.zeros(size), 0.0
     ahead, ahead_bias, momentum = w, bias, 1.0
@@ -112,7 +114,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 2000) -> ToxicityModel:
     """Fit a model to at most ``max_rows`` texts of each label, which the hash of
     their ids picks; held-out documents and rows without a label are left out."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -128,8 +130,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) ->
 
     # The picked ids are few, by max_rows, whatever the size of the tables.
     chosen = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    found = by_batch(chosen, ["text", "toxic"], "words array<string>, toxic int", rows).collect()
-    return fit([(r.words, r.toxic) for r in found])
+    found = by_batch(chosen, ["text", "toxic"], "words array<string>, toxic int", rows).toLocalIterator()
+    return fit([(list(map(sys.intern, words)), toxic) for words, toxic in found])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import atexit
 import functools
-import hashlib
 import heapq
 import json
 import mmap
@@ -21,6 +20,8 @@ import re
 import shutil
 import tempfile
 import unicodedata
+import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -184,18 +185,22 @@ class Encoder(dict):
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Transducer | None = None):
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.word_ids = functools.lru_cache(WORDS_KEPT // 2)(self.looked_up)
+
+    def looked_up(self, word: str) -> list[int]:
+        return (self.lexicon and self.lexicon.get(word.encode())) or self.vocabulary.merged(word)
 
     def __missing__(self, chunk: str) -> tuple[bytes, str]:
         ids: list[int] = []
         for word in self.vocabulary.words(chunk):
-            ids += (self.lexicon and self.lexicon.get(word.encode())) or self.vocabulary.merged(word)
+            ids += self.word_ids(word)
         found = self.result(ids)
         if len(chunk) <= 64:
             self[chunk] = found
         return found
 
     def result(self, ids: list[int]) -> tuple[bytes, str]:
-        return np.array(ids, "<u4").tobytes(), " ".join(map(self.vocabulary.name.__getitem__, ids))
+        return array("I", ids).tobytes(), " ".join(map(self.vocabulary.name.__getitem__, ids))
 
     def encoded(self, text: str) -> tuple[bytes, str]:
         if len(self) > WORDS_KEPT:
@@ -217,11 +222,10 @@ def encoder(vocabulary: bytes, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts (ties in binary order)."""
-    # Only an order of words by use is needed: what the exact splitting would cut
-    # further, such as a digit, is merged when it is met.
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))).alias("word")
-    top = docs.select(word).groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    """The ``size`` most frequent words of all texts, and what they consist of."""
+    # What stands between spaces is counted, which is cheap, and split like any text.
+    top = (docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
+           .orderBy(F.desc("count"), "word").limit(size))
     return sorted({w for (row,) in top.select("word").collect() for w in vocabulary.words(row)}, key=str.encode)
 
 
@@ -237,7 +241,7 @@ def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_size: int = 50_0
     arrays = Transducer.compiled((w.encode(), vocabulary.merged(w)) for w in words)
     folder = tempfile.mkdtemp()  # Spark serves the file from here while the session lasts
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    name = f"lexicon-{hashlib.sha256(b''.join(a.tobytes() for a in arrays.values())).hexdigest()[:16]}.bin"
+    name = f"lexicon-{uuid.uuid4().hex}.bin"
     saved(arrays, os.path.join(folder, name))
     spark.sparkContext.addFile(os.path.join(folder, name))
 

@@ -85,8 +85,9 @@ def fit(rows: list[tuple[list[str], int]], sparsity: float = 1e-3, fairness: flo
     size, pairs = len(vocabulary), max(1, len(swapped))
     w, bias = np.zeros(size), 0.0
     ahead, ahead_bias, momentum = w, bias, 1.0
-    widest = max(np.bincount(row, minlength=len(rows)).max(), 1)
-    step = 1 / (0.25 * min(widest, 64) + fairness * 4)
+    # The traces of both parts bound their curvature.
+    apart = np.mean([len(s ^ features(set(rows[i][0]))) for i, s in swapped]) if swapped else 0
+    step = 1 / (0.25 * (1 + share @ np.bincount(row, minlength=len(rows))) + 2 * fairness * apart)
 
     def objective_step(v: np.ndarray, b: float, step: float) -> tuple[np.ndarray, float]:
         error = share * (1 / (1 + np.exp(-np.clip(np.bincount(row, v[col], len(rows)) + b, -30, 30))) - y)

@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         from autolien.sources.tables import Tables
         t = Tables(spark, args.data)
         done = refresh_ledger(spark, t.registrations, t.pledge_history, lender_name_map(t.creditor_map, t.lessor_map),
-                              f"{args.out}/ledger", f"{args.out}/state", args.max_files)
+                              f"{args.out}/ledger", args.max_files)
         result = spark.createDataFrame([(f,) for f in done] or [("",)], "processed string")
     else:
         fn = getattr(jobs, args.name, None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
 
 # A decimal number with an optional sign, fraction and exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^([+-]?)0*([0-9]*)\.?([0-9]*?)(0*)(?:[eE]([+-]?)0*([0-9]+))?\z"
 
 # Monthly sheet names start 'DD.MMYYYY': day, dot, month, year.
 MONTHLY_SHEET_PATTERN = r"^[0-9]{2}\.[0-9]{6}"
@@ -51,10 +51,19 @@ def parse_tax_id(c) -> Column:
     null.
     """
     text = F.trim(_col(c))
-    # Leading zeros do not count towards the decimal's precision.
-    digits = F.regexp_replace(text, r"^([+-]?)0+([0-9])", "$1$2")
-    number = F.when(text.rlike(NUMBER_PATTERN), digits.try_cast("decimal(38,18)"))
-    return F.when(number == F.floor(number), number.try_cast("bigint"))
+    part = lambda i: F.regexp_extract(text, NUMBER_PATTERN, i)
+    fraction = part(3)  # without its last zeros
+    digits = F.concat(part(2), fraction)
+    # An exponent of more than four digits moves every digit out of 64 bits, or
+    # behind the point.
+    size = F.when(F.length(part(6)) > 4, 9999).otherwise(F.coalesce(part(6).try_cast("int"), F.lit(0)))
+    shift = F.when(part(5) == "-", -size).otherwise(size) - F.length(fraction)
+    ending = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    zero = F.rtrim(digits, F.lit("0")) == ""
+    whole = (F.when(zero, "0").when((shift >= 0) & (shift <= 19), F.concat(digits, F.repeat(F.lit("0"), shift)))
+             .when((shift < 0) & (-shift <= ending), F.substring(digits, F.lit(1), F.length(digits) + shift)))
+    number = F.concat(part(1), whole).try_cast("decimal(38,0)").try_cast("bigint")
+    return F.when(text.rlike(NUMBER_PATTERN) & text.rlike("^[+-]?[.]?[0-9]"), number)
 
 
 def tax_id_text(c) -> Column:

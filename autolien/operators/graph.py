@@ -13,6 +13,7 @@ rounds, into the shared checkpoint folder.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import time
 
@@ -31,15 +32,14 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
-def bipartite_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+def bipartite_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """``nodes(node)``, ``edges(node, hub)`` -> ``(node, component)`` where
     component is the smallest node (binary order) reachable through hubs."""
     from autolien.session import checkpoint_root
     checkpoint_root(nodes.sparkSession)
     edges = _checkpointed(edges.select("node", "hub").distinct())
     labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for i in range(max_rounds):
+    for i in itertools.count():
         hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         offered = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered")))
         step = (labels.join(offered, "node", "left")

@@ -21,25 +21,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-# Row counts of sides already checked in this process, keyed by the plan's
-# semantic hash, so that a dimension shared by several joins is counted once.
-_checked_rows: dict[tuple[int, int], int] = {}
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The check counts the rows with a limited scan (at most ``max_rows + 1``
-    rows are read), so it stays cheap even when the side turns out large.
+    rows are read), so it stays cheap even when the side turns out large.  It
+    is made for every join, since a table may have grown since the last one.
     Beyond the bound the join is planned without the hint: a sort-merge join,
     or a broadcast that adaptive execution picks from measured sizes.
     """
-    key = (id(df.sparkSession), df.semanticHash())
-    rows = _checked_rows.get(key)
-    if rows is None:
-        rows = df.limit(max_rows + 1).count()
-        _checked_rows[key] = rows
-    if rows <= max_rows:
+    if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

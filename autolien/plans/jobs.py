@@ -1,14 +1,15 @@
 """Every report, audit and analytic bound to a data folder.
 
 Each function takes ``(spark, root)``, where ``root`` is a folder holding the
-landed tables as ``<name>.parquet``, and returns the result DataFrame
-without running it.  Reporting parameters default to the period the
+landed tables as ``<name>.parquet``, and returns the result DataFrame;
+some write tables or count rows first.  Reporting parameters default to the period the
 registration sheets cover (year 2022, run on 15 June 2022).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +47,11 @@ def _fact(t: Tables) -> DataFrame:
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:
-    """Write a report table, replacing the previous one, and return it as
-    read back from the written files."""
+    """Write a report table to a folder of its own run and return it as read
+    back from there, so that an earlier run's table stays as it is."""
     from autolien.session import checkpoint_root
-    path = f"{out_root or checkpoint_root(spark) + '/autolien/tables'}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    path = f"{out_root or checkpoint_root(spark) + '/autolien/tables'}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -1,71 +1,56 @@
 """Keep the pledge ledger current as monthly sheets arrive.
 
-The ledger is a Parquet table partitioned by registration year and month.
-Each row carries the sheet file it came from ('history' for the pledge
-history).  A run takes the next arrived files in file-name order and, for
-every month those files touch, rewrites the month's partition as its rows
-from other files plus the new files' routed rows.  Because a month is
-rebuilt from "everything except these files" plus "these files", applying
-a file again changes nothing, and a run stopped at any point can simply be
-run again.  The list of processed files is kept for progress only.
+Each run takes the next arrived files in file-name order and writes their routed
+rows to a folder of its own, by registration year and month.  Then it adds one
+record, a single small file, of which run holds each of these files.  The ledger is
+what the newest record of every file points to.  So readers see a run whole or not
+at all, a stop before the record leaves the ledger as it was, and a file that is
+delivered again replaces its rows in the months that they touch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from autolien.operators.joins import bounded_broadcast
 from autolien.plans.ledger import LEDGER_COLUMNS, history_rows, routed_sheet_rows
-from autolien.session import work_dir
 
 HISTORY_SOURCE = "history"
 MONTH_COLUMNS = ["reg_year", "reg_month"]
-FILES_PER_MONTH = 4
+RECORD = "source_file string, run string, committed timestamp"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _records(spark: SparkSession, ledger_path: str) -> DataFrame:
+    """The newest record of each file.  Only a missing folder means that there is
+    no ledger yet; any other failure to read is raised."""
+    path = f"{ledger_path}/records"
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:  # the table has not been written yet
-        return False
-
-
-def _replace_months(spark: SparkSession, ledger_path: str, new_rows: DataFrame, sources: Sequence[str]) -> None:
-    """Rebuild the partitions of the months ``new_rows`` touch: their rows
-    from other sources plus ``new_rows``.  The rebuilt months are staged in
-    the shared work folder first, since a table cannot be overwritten by a
-    job that reads it."""
-    months = bounded_broadcast(new_rows.select(*MONTH_COLUMNS).distinct()
-                               .select(*[F.col(c).alias(f"__{c}") for c in MONTH_COLUMNS]))
-    if _exists(spark, ledger_path):
-        current = spark.read.parquet(ledger_path)
-        cond = (current["reg_year"].eqNullSafe(months["__reg_year"])
-                & current["reg_month"].eqNullSafe(months["__reg_month"]))
-        kept = (current.join(months, cond, "left_semi")
-                .where(~F.col("source_file").isin(*sources)))
-        rebuilt = kept.select(*new_rows.columns).unionByName(new_rows)
-    else:
-        rebuilt = new_rows
-    stage = work_dir(spark, "ledger_stage")
-    rebuilt.write.mode("overwrite").parquet(stage)
-    # Each month is written by at most FILES_PER_MONTH tasks (a hash of the
-    # row spreads a large month), instead of every task writing every month.
-    staged = spark.read.parquet(stage)
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in staged.columns]), F.lit(FILES_PER_MONTH))
-    (staged.repartition(*[F.col(c) for c in MONTH_COLUMNS], spread)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*MONTH_COLUMNS).parquet(ledger_path))
-
-
-def processed_files(spark: SparkSession, state_path: str) -> set[str]:
-    if not _exists(spark, state_path):
-        return set()
-    return {r["source_file"] for r in spark.read.parquet(state_path).select("source_file").distinct().collect()}
+        found = spark.read.schema(RECORD).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = spark.createDataFrame([], RECORD)
+    return found.groupBy("source_file").agg(F.max_by("run", F.struct("committed", "run")).alias("run"))
+
+
+def _add_run(spark: SparkSession, ledger_path: str, rows: DataFrame, sources: Sequence[str]) -> None:
+    run = uuid.uuid4().hex
+    # Spark sizes the files of each month and splits the large ones.
+    (rows.hint("rebalance", *MONTH_COLUMNS).write.partitionBy(*MONTH_COLUMNS)
+     .parquet(f"{ledger_path}/rows/run={run}"))
+    now = dt.datetime.now(dt.timezone.utc)
+    (spark.createDataFrame([(s, run, now) for s in sources], RECORD).coalesce(1)
+     .write.mode("append").parquet(f"{ledger_path}/records"))
+
+
+def processed_files(spark: SparkSession, ledger_path: str) -> set[str]:
+    return {r["source_file"] for r in _records(spark, ledger_path).collect()}
 
 
 def arrived_files(spark: SparkSession, arrivals: str | DataFrame) -> tuple[DataFrame, list[str]]:
@@ -88,27 +73,26 @@ def arrived_files(spark: SparkSession, arrivals: str | DataFrame) -> tuple[DataF
 
 
 def refresh_ledger(spark: SparkSession, arrivals: str | DataFrame, pledge_history: DataFrame, names: DataFrame,
-                   ledger_path: str, state_path: str, max_files: int | None = None) -> list[str]:
+                   ledger_path: str, max_files: int | None = None, again: bool = False) -> list[str]:
     """Process the next unprocessed arrived files (in file-name order, at most
     ``max_files``) into the ledger; returns the files processed.  The first
-    run also loads the pledge history."""
-    done = processed_files(spark, state_path)
+    run also loads the pledge history.  With ``again``, files that were processed
+    before replace their rows."""
+    done = processed_files(spark, ledger_path)
     if HISTORY_SOURCE not in done:
         hist = history_rows(pledge_history).withColumn("source_file", F.lit(HISTORY_SOURCE))
-        _replace_months(spark, ledger_path, hist, [HISTORY_SOURCE])
-        spark.createDataFrame([(HISTORY_SOURCE,)], "source_file string").write.mode("append").parquet(state_path)
+        _add_run(spark, ledger_path, hist, [HISTORY_SOURCE])
     arrivals, arrived = arrived_files(spark, arrivals)
-    todo = [f for f in arrived if f not in done]
+    todo = [f for f in arrived if again or f not in done]
     if max_files is not None:
         todo = todo[:max_files]
     if not todo:
         return []
     rows = arrivals.where(F.col("source_file").isin(*todo))
-    routed = routed_sheet_rows(rows, names).select(*LEDGER_COLUMNS, "source_file")
-    _replace_months(spark, ledger_path, routed, todo)
-    spark.createDataFrame([(f,) for f in todo], "source_file string").write.mode("append").parquet(state_path)
+    _add_run(spark, ledger_path, routed_sheet_rows(rows, names).select(*LEDGER_COLUMNS, "source_file"), todo)
     return todo
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    return spark.read.parquet(ledger_path).select(*LEDGER_COLUMNS)
+    rows = spark.read.parquet(f"{ledger_path}/rows")
+    return rows.join(_records(spark, ledger_path), ["source_file", "run"], "left_semi").select(*LEDGER_COLUMNS)

@@ -40,13 +40,15 @@ def build_session(master: str | None = None, app_name: str = "autolien",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run), a fresh folder is made and
-    registered, so that ``DataFrame.checkpoint`` and written work tables work.
+    A local session without one gets a fresh folder, so that ``DataFrame.checkpoint``
+    and written work tables work; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="autolien-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

@@ -21,6 +21,8 @@ def test_parse_tax_id(spark):
         "0": 0, "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
         "1e30": None, "\t12": None, "12a": None, None: None,
         "000000000000000000000000012": 12, "-0007": -7, "00.5e1": 5,
+        "1e-19": None, "1.0000000000000000001": None, "123\n": None, "120e-2": None, "1200e-2": 12, "0.00": 0,
+        "0e99999": 0, "1e99999": None, "-9223372036854775808": -9223372036854775808, ".": None, "12.50": None,
     }
     df = one_col(spark, list(cases), "s string").select("s", parse_tax_id("s").alias("v"))
     got = {r["s"]: r["v"] for r in df.collect()}

@@ -7,6 +7,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from autolien.plans import ledger_refresh
 from autolien.plans.ledger import pledge_ledger
 from autolien.plans.ledger_refresh import read_ledger, refresh_ledger
 from autolien.plans.lenders import lender_name_map
@@ -28,7 +29,7 @@ STRINGS = """<?xml version="1.0" encoding="UTF-8"?>
 <si><r><t>V</t></r><r><t>1</t></r></si></sst>"""
 WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
 <workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
-<sheets><sheet name="Other" sheetId="1" r:id="rId9"/><sheet name="Industria" sheetId="2" r:id="rId7"/></sheets></workbook>"""
+<sheets><sheet name="Other" sheetId="1" r:id="rId9"/><sheet name="Registros" sheetId="2" r:id="rId7"/></sheets></workbook>"""
 RELS = """<?xml version="1.0" encoding="UTF-8"?>
 <Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
 <Relationship Id="rId7" Type="worksheet" Target="worksheets/data.xml"/>
@@ -50,7 +51,7 @@ def test_repair_headers():
 
 def test_decode_named_sheet(spark, tmp_path):
     write_xlsx(os.path.join(tmp_path, "01.012022-00.xlsx"))
-    cells = read_workbook_cells(spark, str(tmp_path), "Industria")
+    cells = read_workbook_cells(spark, str(tmp_path), "Registros")
     rows = {r["source_row"]: list(r["cells"]) for r in cells.collect()}
     assert rows == {1: ["ID", "PRENDA", "PRENDA", "N"], 2: ["V1", None, "NO", "2022"],
                     4: ["x", "TRUE", None, "8.5"]}
@@ -83,20 +84,30 @@ def test_publish_bundle_latest_run_wins(spark, tmp_path):
     assert read_published(spark, root, "a").count() == 7
 
 
-def test_ledger_refresh_matches_full_ledger(spark, data_dir, tmp_path):
+def test_ledger_refresh_matches_full_ledger(spark, data_dir, tmp_path, monkeypatch):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     names = lender_name_map(t.creditor_map, t.lessor_map)
-    ledger_path, state = str(tmp_path / "ledger"), str(tmp_path / "state")
+    ledger_path = str(tmp_path / "ledger")
     arrivals = str(tmp_path / "arrivals")
     t.registrations.write.partitionBy("source_file").parquet(arrivals)
     runs = 0
-    while refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path, state, max_files=3):
+    while refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path, max_files=3):
         runs += 1
     assert runs >= 2
-    # Running again, and replaying one file with fresh progress, changes nothing.
-    refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path, state)
+    # Running again, and delivering one file again, changes nothing.
+    refresh_ledger(spark, arrivals, t.pledge_history, names, ledger_path)
     one = t.registrations.where(F.col("source_file") == "01.012022-00.xlsx")
-    refresh_ledger(spark, one, t.pledge_history, names, ledger_path, str(tmp_path / "state2"))
+    refresh_ledger(spark, one, t.pledge_history, names, ledger_path, again=True)
+    # A run that stops before its record, and a failed read, leave all as it was.
+    with monkeypatch.context() as m:
+        m.setattr(ledger_refresh, "dt", None)
+        with pytest.raises(AttributeError):
+            refresh_ledger(spark, one, t.pledge_history, names, ledger_path, again=True)
+    (tmp_path / "broken" / "records").mkdir(parents=True)
+    (tmp_path / "broken" / "records" / "part-0.parquet").write_text("no Parquet file")
+    with pytest.raises(Exception):
+        refresh_ledger(spark, one, t.pledge_history, names, str(tmp_path / "broken"))
+    assert not (tmp_path / "broken" / "rows").exists()
     got = read_ledger(spark, ledger_path)
     want = pledge_ledger(t.registrations, t.pledge_history, names)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -27,7 +27,7 @@ from autolien.llm.common import SLICE, by_batch, byte_characters, shipped_file,
 END = 0
 PIECE = 160  # tokens of the pieces that are dealt out; shorter pieces pad less
 GROUP = 1500  # pieces dealt out together
-WORDS_KEPT = 500_000
+WORDS_KEPT = 800_000
 #: How byte-level vocabularies split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "

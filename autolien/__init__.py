@@ -6,7 +6,7 @@ Subpackages:
 * ``functions`` -- column expressions for the business rules (tax id parsing,
   dates from parts, brand aliases, flags, whitespace stripping)
 * ``operators`` -- reusable DataFrame operators (keep-first dedup, null-safe
-  lookups, lender routing, grouped counts, sketches, connected components)
+  lookups, lender routing, grouped counts, connected components)
 * ``plans``     -- the reports, audits and analytics built from those pieces
 * ``streaming`` -- incremental landing and stateful counts over arriving sheets
 """

@@ -14,6 +14,7 @@ from autolien.functions.columns import (
     month_of,
     month_start,
     parse_tax_id,
+    registered_between,
     strip_ascii_whitespace,
     tax_id_text,
 )
@@ -22,5 +23,5 @@ __all__ = [
     "ASCII_WHITESPACE", "BRAND_ALIASES", "brand_canonical", "cohort_label",
     "date_from_parts", "file_report_date", "flag_is", "is_monthly_sheet",
     "ledger_file_date", "market_report_date", "month_of", "month_start",
-    "parse_tax_id", "strip_ascii_whitespace", "tax_id_text",
+    "parse_tax_id", "registered_between", "strip_ascii_whitespace", "tax_id_text",
 ]

@@ -7,6 +7,9 @@ cross into Python.
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -91,6 +94,14 @@ def month_start(year, month) -> Column:
     return date_from_parts(year, month, F.lit(1))
 
 
+def registered_between(first: dt.date, last: dt.date) -> Column:
+    """Whether a row's registration month is that of ``first``, of ``last`` or
+    between them: a test on the stored year and month, which scans can use."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    tests = [(F.col("reg_year") == m // 12) & (F.col("reg_month") == m % 12 + 1) for m in months]
+    return functools.reduce(Column.__or__, tests, F.lit(False))
+
+
 def _digits_to_int(c: Column) -> Column:
     return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
 

@@ -1,3 +1,3 @@
 """Reusable DataFrame operators: keep-first dedup, null-safe lookups with a
-size-checked broadcast, lender routing, counts, sketches and graph
+size-checked broadcast, lender routing, counts and graph
 components."""

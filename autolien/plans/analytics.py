@@ -78,8 +78,9 @@ def month_to_date_comparison(base_v2: DataFrame, working_days: DataFrame, as_of:
 
     The working-day index ``k`` of the last working day on or before
     ``as_of`` and the matching date a year earlier come from the calendar, a
-    fixed-size sheet; they are two scalars, after which the registrations are
-    filtered by date literals that reach the scan.
+    fixed-size sheet; they are two scalars.  Give only the registrations of the
+    two months, by :func:`~autolien.functions.registered_between`, to let the
+    scan skip the others.
     """
     first = as_of.replace(day=1)
     prev_first = _same_day_last_year(first)
@@ -140,9 +141,10 @@ def daily_financing_cube(base_v2: DataFrame) -> DataFrame:
     from itertools import combinations
     cols = list(CUBE_COLUMNS)
     sets = [["reg_date", *c] for r in range(len(cols), -1, -1) for c in combinations(cols, r)]
-    df = base_v2.where(F.col("reg_date").isNotNull())
-    agg = df.groupingSets(sets, "reg_date", *cols).agg(
-        F.count(F.lit(1)).alias("vehicles"),
+    # Rows are counted at the finest level first; only the counts are repeated.
+    counts = count_by(base_v2.where(F.col("reg_date").isNotNull()), ["reg_date", *cols], "__n")
+    agg = counts.groupingSets(sets, "reg_date", *cols).agg(
+        F.sum("__n").alias("vehicles"),
         *[F.grouping(c).alias(f"__g_{c}") for c in cols])
     level = F.concat_ws(",", *[F.when(F.col(f"__g_{c}") == 1, F.lit(c)) for c in sorted(cols)])
     return agg.select("reg_date", level.alias("level"), *cols, "vehicles")
@@ -165,18 +167,22 @@ def working_day_calendar(working_days: DataFrame) -> DataFrame:
                                "working_day", "holiday", "month_working_days", "working_day_index")
 
 
-def approx_lender_heavy_hitters(registrations: DataFrame, counters: int = 2000) -> DataFrame:
+def approx_lender_heavy_hitters(registrations: DataFrame, min_share: float = 0.009, tracked: int = 10_000) -> DataFrame:
     """Creditor tax ids carrying the largest shares of all registrations, in
-    one pass with bounded memory per task.
+    one pass with bounded memory.
 
-    Estimates undercount by at most 1/(counters+1) of all rows (0.05% with
-    2000 counters).  Reporting ids estimated at 0.9% or more keeps every id
-    that truly holds 1% and no id under 0.9%."""
+    At most ``1 / min_share`` ids can hold that share.  With 10,000 ids tracked
+    an estimate is off by about 0.02% of all rows at most, so every id that holds
+    1% is reported and none that holds less than 0.88%."""
     from autolien.functions import parse_tax_id
-    from autolien.operators.sketches import heavy_hitters
-    ids = registrations.select(parse_tax_id("creditor_id").alias("creditor_tax_id"))
-    hh = heavy_hitters(ids, "creditor_tax_id", min_share=0.009, counters=counters)
-    return hh.select(F.col("key").alias("creditor_tax_id"), "rows_est", "share_est")
+    ids = registrations.select(parse_tax_id("creditor_id").alias("id"))
+    # A null id counts in the total and never as an item.
+    top = ids.agg(F.count(F.lit(1)).alias("n"),
+                  F.expr(f"approx_top_k(id, {int(1 / min_share) + 2}, {tracked})").alias("top"))
+    return (top.select("n", F.inline("top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(min_share) * F.col("n")))
+            .select(F.col("item").alias("creditor_tax_id"), F.col("count").cast("double").alias("rows_est"),
+                    (F.col("count") / F.col("n")).alias("share_est")))
 
 
 def lender_concentration_monthly(base_v2: DataFrame) -> DataFrame:

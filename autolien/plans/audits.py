@@ -98,20 +98,15 @@ def registry_match_rate(registrations: DataFrame, registry: DataFrame) -> DataFr
     clean_ids = (registry.where(F.col("vehicle_id").isNotNull())
                  .select(strip_ascii_whitespace("vehicle_id").alias("__clean")).distinct()
                  .withColumn("__clean_hit", F.lit(1)))
-    regs = (registrations.where(F.col("reg_year").isNotNull() & F.col("reg_month").isNotNull())
-            .select("reg_year", "reg_month", "brand", "vehicle_id",
-                    strip_ascii_whitespace("vehicle_id").alias("__vid_clean")))
-    from autolien.operators.joins import sample_hot_keys, spread_null_left_join
-    # Both id lists are distinct, so a null or sampled hot id has at most one
-    # right row to repeat.
-    joined = spread_null_left_join(regs, raw_ids, "vehicle_id", "__raw", nulls_match=False,
-                                   hot_keys=sample_hot_keys(regs, "vehicle_id"))
-    joined = spread_null_left_join(joined, clean_ids, "__vid_clean", "__clean", nulls_match=False,
-                                   hot_keys=sample_hot_keys(regs, "__vid_clean"))
+    # Counted per id first, a frequent or missing id is one row per month and brand.
+    regs = count_by(registrations.where(F.col("reg_year").isNotNull() & F.col("reg_month").isNotNull()),
+                    ["reg_year", "reg_month", "brand", "vehicle_id"], "__n")
+    joined = (regs.join(raw_ids, F.col("vehicle_id") == F.col("__raw"), "left")
+              .join(clean_ids, strip_ascii_whitespace("vehicle_id") == F.col("__clean"), "left"))
     return (joined.groupBy("reg_year", "reg_month", "brand")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count("__raw_hit").alias("raw_matched"),
-                 F.count("__clean_hit").alias("clean_matched"))
+            .agg(F.sum("__n").alias("rows"),
+                 F.coalesce(F.sum(F.col("__n") * F.col("__raw_hit")), F.lit(0)).alias("raw_matched"),
+                 F.coalesce(F.sum(F.col("__n") * F.col("__clean_hit")), F.lit(0)).alias("clean_matched"))
             .withColumn("clean_rate", F.col("clean_matched") / F.col("rows")))
 
 

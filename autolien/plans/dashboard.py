@@ -42,15 +42,16 @@ def registry_extract_year(extract_file: str = "extract_file") -> Column:
     return F.when(part.rlike("^[0-9]{4}$"), part.cast("int"))
 
 
-def vehicle_showroom_dimension(registry: DataFrame, aliases: DataFrame) -> DataFrame:
+def vehicle_showroom_dimension(registry: DataFrame, aliases: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One showroom and site per raw registry vehicle id: the first row by
     extract year, extract name and row, showroom normalized.  The id is then
-    stripped of ASCII whitespace, so stripped ids may repeat."""
+    stripped of ASCII whitespace, so stripped ids may repeat.  ``extra`` columns
+    of the kept row follow."""
     df = normalize_showroom(registry.select("vehicle_id", "showroom", "site_id", "extract_file",
-                                            "source_row"), "showroom", aliases)
+                                            "source_row", *extra), "showroom", aliases)
     order = [F.coalesce(registry_extract_year(), F.lit(99999)), F.col("extract_file"), F.col("source_row")]
-    first = keep_first(df, ["vehicle_id"], order, ["showroom", "site_id"])
-    return first.select(strip_ascii_whitespace("vehicle_id").alias("vehicle_id"), "showroom", "site_id")
+    first = keep_first(df, ["vehicle_id"], order, ["showroom", "site_id", *extra])
+    return first.select(strip_ascii_whitespace("vehicle_id").alias("vehicle_id"), "showroom", "site_id", *extra)
 
 
 def site_dimension(sites: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolien.functions import brand_canonical, date_from_parts
+from autolien.functions import brand_canonical, date_from_parts, registered_between
 
 
 def _month_start(d: dt.date, back: int = 0) -> dt.date:
@@ -54,7 +54,7 @@ def daily_registrations_forecast(registrations: DataFrame, working_days: DataFra
     elapsed, remaining, hist = int(counts["elapsed"]), int(counts["remaining"]), int(counts["hist"])
     share = elapsed / (elapsed + remaining) if elapsed + remaining else 0.0
 
-    regs = registrations.select(brand_canonical("brand").alias("brand"),
+    regs = registrations.where(registered_between(hist_first, first)).select(brand_canonical("brand").alias("brand"),
                                 date_from_parts("reg_year", "reg_month", "reg_day").alias("reg_date"))
     in_month = (F.col("reg_date") >= F.lit(first)) & (F.col("reg_date") <= F.lit(as_of))
     in_hist = (F.col("reg_date") >= F.lit(hist_first)) & (F.col("reg_date") <= F.lit(hist_last))

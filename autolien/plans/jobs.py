@@ -13,7 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from autolien.plans import analytics, audits, bases, dashboard, landing, ledger, lenders, market_v1
+from autolien.functions import file_report_date, registered_between
+from autolien.plans import analytics, audits, bases, dashboard, landing, ledger, lender_reports, lenders, market_v1
 from autolien.plans.market_v1 import REPORT_AS_OF, REPORT_YEAR
 from autolien.sources.tables import Tables, check_registration_layout
 
@@ -315,7 +316,10 @@ def working_day_daily_rate(spark, root):
 
 def month_to_date_comparison(spark, root, as_of: dt.date = REPORT_AS_OF):
     t = _t(spark, root)
-    return analytics.month_to_date_comparison(_base_v2(t), t.working_days, as_of)
+    last_year = as_of.replace(year=as_of.year - 1, day=1)
+    regs = t.registrations.where(registered_between(as_of, as_of) | registered_between(last_year, last_year))
+    return analytics.month_to_date_comparison(bases.financed_registrations_v2(regs, _sheet_names(t)),
+                                              t.working_days, as_of)
 
 
 def department_financing_mix(spark, root):
@@ -403,3 +407,32 @@ def lender_concentration_monthly(spark, root):
 def registry_showroom_changes(spark, root):
     t = _t(spark, root)
     return dashboard.registry_showroom_changes(t.registry, dashboard.showroom_alias_map(t.showroom_alias))
+
+
+def dealer_lender_mix_by_zone(spark, root):
+    t = _t(spark, root)
+    aliases = dashboard.showroom_alias_map(t.showroom_alias)
+    return lender_reports.dealer_lender_mix_by_zone(
+        _base_v2(t), dashboard.vehicle_showroom_dimension(t.registry, aliases, ("dealer",)),
+        dashboard.zone_dimension(t.zones, aliases))
+
+
+def vehicle_lender_timeline(spark, root):
+    t = _t(spark, root)
+    return lender_reports.vehicle_lender_timeline(t.registrations, t.pledge_history)
+
+
+def unmapped_lender_name_proposals(spark, root):
+    t = _t(spark, root)
+    return lender_reports.unmapped_lender_name_proposals(_base_v1(t), _names(t), t.pledge_history)
+
+
+def late_registration_revisions(spark, root):
+    return lender_reports.late_registration_revisions(_base_v2(_t(spark, root)), file_report_date("source_file"))
+
+
+def dashboard_sorted_export(spark, root, out_root: str | None = None, year: int = REPORT_YEAR,
+                            as_of: dt.date = REPORT_AS_OF):
+    """Write the four daily tables as sorted CSV files; return each row's place."""
+    from autolien.plans.publish import export_sorted_dashboard
+    return export_sorted_dashboard(spark, root, out_root or _published_root(spark, "sorted_dashboard"), year, as_of)

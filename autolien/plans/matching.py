@@ -3,9 +3,9 @@ typed in the pledge history against the lender map.
 
 Names are compared on a normalized form: upper-cased, accents folded,
 punctuation removed, legal-form tokens dropped.  Candidate pairs come from
-token blocking -- a pair is scored only if the two names share a token --
-which is an equi-join on the token, never a cross product; every candidate
-pair sharing a token is scored.  The score averages the normalized
+blocking on three-letter pieces -- a pair is scored only if the two names share
+one -- which is an equi-join on the piece, never a cross product; every pair
+that shares one is scored, also short names and misspelt ones.  The score averages the normalized
 edit-distance similarity and the token Jaccard index.
 """
 
@@ -21,7 +21,6 @@ ACCENTED = "ÁÀÂÄÃÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÑÇ"
 UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUNC"
 # Legal-form tokens that carry no identity (after punctuation is removed).
 LEGAL_TOKENS = ("S", "A", "SA", "SAS", "LTDA", "CIA", "BIC", "E", "ESP", "DE", "Y")
-MIN_TOKEN_LENGTH = 3
 ACCEPT_SCORE = 0.6
 
 
@@ -33,8 +32,11 @@ def normalized_name(c) -> Column:
     return F.array_join(tokens, " ")
 
 
-def _tokens(c: str) -> Column:
-    return F.array_distinct(F.filter(F.split(F.col(c), " "), lambda t: F.length(t) >= MIN_TOKEN_LENGTH))
+def _pieces(c: str) -> Column:
+    """Distinct three-letter pieces of a name with a space at both ends."""
+    padded = F.concat(F.lit(" "), F.col(c), F.lit(" "))
+    starts = F.sequence(F.lit(1), F.length(c))
+    return F.when(F.length(c) > 0, F.array_distinct(F.transform(starts, lambda i: F.substring(padded, i, F.lit(3)))))
 
 
 def name_similarity(a: str, b: str) -> Column:
@@ -50,11 +52,11 @@ def name_similarity(a: str, b: str) -> Column:
 def best_matches(queries: DataFrame, targets: DataFrame, key: str = "query_norm",
                  target: str = "target_norm") -> DataFrame:
     """For each query name, the best-scoring target among those sharing a
-    token (ties: smallest target).  Targets are a fixed-size reference list,
+    three-letter piece (ties: smallest target).  Targets are a fixed-size reference list,
     broadcast after a size check."""
-    q = queries.select(key).distinct().withColumn("__tok", F.explode(_tokens(key)))
-    t = targets.select(target).distinct().withColumn("__tok", F.explode(_tokens(target)))
-    pairs = q.join(bounded_broadcast(t), "__tok").select(key, target).distinct()
+    q = queries.select(key).distinct().withColumn("__piece", F.explode(_pieces(key)))
+    t = targets.select(target).distinct().withColumn("__piece", F.explode(_pieces(target)))
+    pairs = q.join(bounded_broadcast(t), "__piece").select(key, target).distinct()
     scored = pairs.withColumn("score", name_similarity(key, target))
     top = scored.groupBy(key).agg(F.max("score").alias("__best"))
     best = scored.join(top, key).where(F.col("score") == F.col("__best"))
@@ -98,7 +100,10 @@ def lender_name_harmonization(pledge_history: DataFrame, names: DataFrame) -> Da
     creditor map: the map's canonical name for the id, their similarity,
     whether they agree, and the map entity closest to the typed name over
     the whole map.  ``agrees`` is false where the typed name does not match
-    the map's name for its id (or the id is unknown)."""
+    the map's name for its id (or the id is unknown), null where no name was
+    typed.  ``cluster`` is the map entity that a name stands for, or its own
+    normalized form where none is close enough; ``tax_id_disagrees`` tells
+    whether any name typed for the tax id disagrees with the map."""
     typed = (pledge_history.groupBy("tax_id", F.col("entity").alias("entity_typed"))
              .agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("query_norm", normalized_name("entity_typed")))
@@ -114,7 +119,14 @@ def lender_name_harmonization(pledge_history: DataFrame, names: DataFrame) -> Da
     target_names = targets.groupBy("target_norm").agg(F.min("entity").alias("proposed_entity"))
     df = (df.join(best.withColumnRenamed("score", "proposed_score"), "query_norm", "left")
           .join(bounded_broadcast(target_names), "target_norm", "left"))
-    agrees = F.coalesce((F.col("query_norm") == F.col("map_norm")) | (F.col("similarity") >= ACCEPT_SCORE),
-                        F.lit(False))
-    return df.select("tax_id", "entity_typed", "rows", "map_entity", "similarity", agrees.alias("agrees"),
-                     "proposed_entity", "proposed_score")
+    matches = F.coalesce((F.col("query_norm") == F.col("map_norm")) | (F.col("similarity") >= ACCEPT_SCORE),
+                         F.lit(False))
+    df = (df.withColumn("agrees", F.when(F.col("query_norm") != "", matches))
+          .withColumn("cluster", F.when(F.col("proposed_score") >= ACCEPT_SCORE, F.col("proposed_entity"))
+                      .when(F.col("query_norm") != "", F.col("query_norm"))))
+    # One row per typed name by now, so a tax id's rows are few.
+    per_id = df.groupBy(F.col("tax_id").alias("__id")).agg(
+        F.coalesce(F.bool_or(~F.col("agrees")), F.lit(False)).alias("tax_id_disagrees"))
+    return df.join(per_id, F.col("tax_id").eqNullSafe(F.col("__id"))).select(
+        "tax_id", "entity_typed", "rows", "map_entity", "similarity", "agrees", "proposed_entity",
+        "proposed_score", "cluster", "tax_id_disagrees")

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state on disk: it may hold a row for every vehicle.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -78,8 +81,8 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a Python package importable by the Python workers, as
     ``--py-files`` would: zip it once and add the zip to the session.
 
-    Only needed by the steps that run Python on executors (workbook decoding,
-    the heavy-hitter sketch); everything else stays in the JVM.
+    Only needed by the steps that run Python on executors (such as workbook
+    decoding); everything else stays in the JVM.
     """
     import zipfile
 

@@ -81,7 +81,8 @@ def test_showroom_matching_recovers_held_out_rules(spark, sf001):
 def test_lender_names_agree_and_disagree(spark):
     # Made-up lender names and tax ids.
     history = spark.createDataFrame(
-        [(1, "Banco Popular S.A.", 1), (1, "BANCO POPULAR", 2), (2, "Financiera Norte", 3), (3, "Banco Popular", 4)],
+        [(1, "Banco Popular S.A.", 1), (1, "BANCO POPULAR", 2), (2, "Financiera Norte", 3), (3, "Banco Popular", 4),
+         (1, None, 5), (2, "Leasin Sur", 6)],
         "tax_id bigint, entity string, source_row bigint")
     cm = spark.createDataFrame([(1, "BANCO POPULAR", 1), (2, "LEASING SUR", 2)],
                                "tax_id bigint, entity string, sheet_row bigint")
@@ -92,6 +93,10 @@ def test_lender_names_agree_and_disagree(spark):
     assert not out[(2, "Financiera Norte")]["agrees"]
     assert not out[(3, "Banco Popular")]["agrees"]
     assert out[(3, "Banco Popular")]["proposed_entity"] == "BANCO POPULAR"
+    assert out[(1, None)]["agrees"] is None and out[(1, None)]["cluster"] is None
+    assert {k: r["tax_id_disagrees"] for k, r in out.items()} == {k: k[0] != 1 for k in out}
+    assert out[(3, "Banco Popular")]["cluster"] == out[(1, "Banco Popular S.A.")]["cluster"] == "BANCO POPULAR"
+    assert out[(2, "Leasin Sur")]["cluster"] == "LEASING SUR"  # misspelt
 
 
 def test_normalized_name(spark):

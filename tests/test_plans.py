@@ -1,6 +1,5 @@
 """Plan checks: filters and column pruning reach the scan, dimensions are
-broadcast, and Python runs only where a query needs it (workbook decoding,
-the heavy-hitter sketch)."""
+broadcast, and Python runs only where a query needs it."""
 
 import os
 
@@ -42,3 +41,17 @@ def test_no_python_in_plan(spark, sf001, capsys, name):
 def test_calendar_and_lender_maps_are_broadcast(spark, sf001, capsys):
     text = plan(jobs.line_daily_counts(spark, sf001), capsys)
     assert text.count("BroadcastExchange") >= 2
+
+
+@pytest.mark.parametrize("name, pushed", [
+    ("month_to_date_comparison", ["EqualTo(reg_month,6)", "Or(EqualTo(reg_year,2022),EqualTo(reg_year,2021))"]),
+    ("daily_registrations_forecast", ["EqualTo(reg_year,2022)", "EqualTo(reg_month,3)"])])
+def test_month_filters_reach_scan(spark, sf001, capsys, name, pushed):
+    text = plan(getattr(jobs, name)(spark, sf001), capsys)
+    filters = [line for line in text.splitlines() if "PushedFilters" in line and "reg_year" in line]
+    assert filters and all(p in line for line in filters for p in pushed)
+
+
+def test_heavy_hitters_run_no_python(spark, sf001, capsys):
+    text = plan(jobs.approx_lender_heavy_hitters(spark, sf001), capsys)
+    assert not any(node in text for node in PYTHON_NODES)

@@ -7,25 +7,19 @@ import duckdb
 from pyspark.sql import functions as F
 
 from autolien.operators.graph import bipartite_components
-from autolien.operators.sketches import heavy_hitters
+from autolien.plans.analytics import approx_lender_heavy_hitters
 from autolien.plans import jobs
 
 
 def test_heavy_hitters_bounds_on_skewed_keys(spark):
-    # Made-up keys: one key holds a third of the rows, a few hold 1-3%, many are rare.
-    rows = [(1,)] * 3400 + [(2,)] * 300 + [(3,)] * 100 + [(4,)] * 60 + [(None,)] * 500
-    rows += [(1000 + i,) for i in range(5640)]
-    df = spark.createDataFrame(rows, "k bigint").repartition(7)
-    n = len(rows)
-    exact = Counter(r[0] for r in rows if r[0] is not None)
-    got = {r["key"]: r["rows_est"] for r in heavy_hitters(df, "k", 0.009, counters=50).collect()}
-    for key, c in exact.items():
-        if c >= 0.01 * n:
-            assert key in got
-        if c < 0.005 * n:
-            assert key not in got
-    for key, est in got.items():
-        assert exact[key] - n / 51 <= est <= exact[key]
+    # Made-up ids: one holds a third of the rows, a few hold 1-3%, and far more are rare than are tracked.
+    rows = [(1,)] * 34000 + [(2,)] * 3000 + [(3,)] * 1000 + [(4,)] * 600 + [(None,)] * 5000 + [(1000 + i,) for i in range(56400)]
+    df = spark.createDataFrame([(r and str(r),) for r, in rows], "creditor_id string").repartition(7)
+    n, exact = len(rows), Counter(r for r, in rows if r is not None)
+    got = {r["creditor_tax_id"]: r["rows_est"] for r in approx_lender_heavy_hitters(df).collect()}
+    assert set(got) == {1, 2, 3}
+    assert all(abs(exact[key] - est) <= 0.001 * n for key, est in got.items())
+    assert approx_lender_heavy_hitters(df.limit(0)).collect() == []
 
 
 def test_lender_heavy_hitters_against_exact(spark, sf001):

@@ -1,19 +1,21 @@
 """Workbook decoding, header repair, bundle publication and the month
 refresh of the ledger."""
 
+import csv
 import os
+import re
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from autolien.plans import ledger_refresh
+from autolien.plans import jobs, ledger_refresh, publish
 from autolien.plans.ledger import pledge_ledger
 from autolien.plans.ledger_refresh import read_ledger, refresh_ledger
 from autolien.plans.lenders import lender_name_map
 from autolien.sources.sinks import publish_bundle, read_published
 from autolien.sources.tables import Tables
-from autolien.sources.workbook import check_headers, read_workbook_cells, repair_headers, typed_sheet
+from autolien.sources.workbook import check_headers, decode_sheet, read_workbook_cells, repair_headers, typed_sheet
 from pyspark.sql import types as T
 
 # A made-up workbook: two sheets, shared, inline and rich strings, a skipped
@@ -66,6 +68,14 @@ def test_decode_named_sheet(spark, tmp_path):
     assert typed[4]["n"] is None  # 8.5 is not an integer
 
 
+def test_prefixed_tags_decode_alike(tmp_path, monkeypatch):
+    write_xlsx(tmp_path / "plain.xlsx")
+    monkeypatch.setitem(globals(), "SHEET", re.sub(r"<(/?)(?=[a-z])", r"<\1x:", SHEET).replace("xmlns=", "xmlns:x="))
+    write_xlsx(tmp_path / "prefixed.xlsx")
+    plain, prefixed = (list(decode_sheet((tmp_path / f"{n}.xlsx").read_bytes(), "Registros")) for n in ("plain", "prefixed"))
+    assert len(plain) == 3 and prefixed == plain
+
+
 def test_missing_sheet_names_the_file(spark, tmp_path):
     write_xlsx(os.path.join(tmp_path, "bad.xlsx"))
     with pytest.raises(Exception, match="bad.xlsx"):
@@ -84,6 +94,34 @@ def test_publish_bundle_latest_run_wins(spark, tmp_path):
     assert read_published(spark, root, "a").count() == 7
 
 
+def test_dashboard_publishes_all_or_nothing(spark, data_dir, tmp_path, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    bundle, fact = str(tmp_path / "bundle"), str(tmp_path / "fact")
+    with monkeypatch.context() as m:  # a stop after all tables are written
+        m.setattr(publish, "commit_tables", None)
+        with pytest.raises(TypeError):
+            publish.publish_market_v2(spark, root, bundle, fact)
+    assert not os.path.exists(f"{bundle}/_commits") and not os.path.exists(f"{fact}/_commits")
+    rows = {r["table_name"]: r["rows"] for r in publish.publish_market_v2(spark, root, bundle, fact).collect()}
+    assert len(rows) == 5 and all(read_published(spark, bundle, name).count() == n for name, n in rows.items())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sorted_export_keeps_order(spark, data_dir, tmp_path, folder):
+    places = jobs.dashboard_sorted_export(spark, os.path.join(data_dir, folder), str(tmp_path)).collect()
+    run, = (tmp_path / "runs").iterdir()
+    for name in publish.MARKET_V2_TABLES:
+        got = sorted((r for r in places if r["table_name"] == name), key=lambda r: r["position"])
+        assert [r["position"] for r in got] == list(range(1, len(got) + 1))
+        days = [str(r["reg_date"] or "9999") for r in got]  # nulls last
+        assert name == "site_daily_counts" or days == sorted(days)
+        written = []
+        for path in sorted((run / name).glob("*.csv")):
+            with open(path, newline="") as f:
+                written += [(r["reg_date"], r["financier"]) for r in csv.DictReader(f, escapechar="\\")]
+        assert written == [(str(r["reg_date"] or ""), r["financier"] or "") for r in got]
+
+
 def test_ledger_refresh_matches_full_ledger(spark, data_dir, tmp_path, monkeypatch):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
     names = lender_name_map(t.creditor_map, t.lessor_map)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
 import re
 import zlib
 from collections.abc import Iterator
@@ -71,9 +72,9 @@ class Encoder(dict):
         self["\n"] = self.line_end.tobytes()
         words = [None if not t or self.blanks(t) or any(s in t for s in self.special) else
                  t.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") for t in texts]
-        new = set().union(*(w for w in words if w)) - self.keys()
+        new = [w for w in set().union(*(w for w in words if w)) if w not in self]
         if new:
-            self.learn(list(new))
+            self.learn(new)
         return [b"".join(map(self.__getitem__, w)) if w else self.raw(t).tobytes() for t, w in zip(texts, words)]
 
 
@@ -90,10 +91,11 @@ def near_equal_windows(lengths: list[int], capacity: int) -> list[list[int]]:
     while lengths:
         # A partition lists only windows that are filled, by falling sum, as
         # (sum, items); the others of its ``count`` windows are empty.
-        heap = [(-n, i, [(n, [i])]) for i, n in enumerate(lengths)]
+        order = itertools.count()
+        heap = [(-n, next(order), [(n, [i])]) for i, n in enumerate(lengths)]
         heapq.heapify(heap)
         while len(heap) > 1:
-            _, tie, a = heapq.heappop(heap)
+            _, _, a = heapq.heappop(heap)
             _, _, b = heapq.heappop(heap)
             free = count - len(a)
             # The fullest windows of b meet the empty ones of a, then its emptiest.
@@ -101,7 +103,8 @@ def near_equal_windows(lengths: list[int], capacity: int) -> list[list[int]]:
             merged += [(x + y, i + j) for (x, i), (y, j) in zip(reversed(a), b[free:])]
             merged.sort(key=lambda w: -w[0])
             low = merged[-1][0] if len(merged) == count else 0
-            heapq.heappush(heap, (low - merged[0][0], tie, merged))
+            # Of equal imbalances the one merged last comes last, which keeps lists short.
+            heapq.heappush(heap, (low - merged[0][0], next(order), merged))
         if heap[0][2][0][0] <= capacity:
             return [items for _, items in heap[0][2]]
         count += 1

@@ -127,7 +127,6 @@ class Vocabulary:
         spec = json.loads(data)
         self.ids = spec["model"]["vocab"]
         self.rank = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(spec["model"]["merges"])}
-        self.never = len(self.rank)  # the rank of pairs that are not merged
         self.end = spec["model"]["end_of_word_suffix"] or ""
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.name = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
@@ -136,27 +135,36 @@ class Vocabulary:
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.char = byte_characters()
 
+    @functools.cached_property
+    def fast(self) -> tuple:
+        """A faster library with the same merges, which sees the end of a word as a
+        NUL, and the token id of each of its ranks.  Bytes come first there, then
+        each of them as the last of a word, then the merges in their order."""
+        import tiktoken
+        byte = {c: b for b, c in self.char.items()}
+
+        def seen(token: str) -> bytes:
+            last = bool(self.end) and token.endswith(self.end)
+            return bytes(map(byte.__getitem__, token[:len(token) - len(self.end) * last])) + bytes(last)
+
+        names = [*self.char.values(), *(c + self.end for c in self.char.values()), *(a + b for a, b in self.rank)]
+        ids = {seen(n): self.ids[n] for n in reversed(names)}  # of equal ones, the first
+        order = {t: i for i, t in enumerate(dict.fromkeys([b"\0", *map(seen, names)]))}
+        return (tiktoken.Encoding("words", pat_str="(?s).+", mergeable_ranks=order, special_tokens={}).encode_ordinary,
+                [ids.get(t) for t in order])
+
     def merged(self, word: str) -> list[int]:
         """Token ids of one word, the pair of the lowest rank merged first, the
         leftmost of equals."""
-        part = [self.char[b] for b in word.encode()]
-        part[-1] += self.end
-        if len(part) > 40:
-            part = self.merged_by_heap(part)
-        rank, never = self.rank.get, self.never
-        ranks = [rank(p, never) for p in zip(part, part[1:])]
-        while ranks and (best := min(ranks)) != never:
-            i = ranks.index(best)
-            part[i:i + 2] = [part[i] + part[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((part[i - 1], part[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((part[i], part[i + 1]), never)
-        return [self.ids[p] for p in part]
+        if len(word) > 200 or "\0" in word or not self.end:
+            part = [self.char[b] for b in word.encode()]
+            part[-1] += self.end
+            return [self.ids[p] for p in self.merged_by_heap(part)]
+        encode, ids = self.fast
+        return [ids[i] for i in encode(word + "\0")]
 
     def merged_by_heap(self, part: list[str]) -> list[str]:
-        """The same merges for long words, in time that hardly exceeds their length."""
+        """The merges of any word, in time that hardly exceeds its length."""
         after, prior = [*range(1, len(part)), -1], [*range(-1, len(part) - 1)]
         pairs = [(self.rank[p], i, *p) for i, p in enumerate(zip(part, part[1:])) if p in self.rank]
         heapq.heapify(pairs)

@@ -53,13 +53,13 @@ def repeated_words(words: Column) -> Column:
     return bound(hashes, lambda h: F.when(F.size(h) <= WINDOW, 0).otherwise(bound(windows(h), count))).cast("long")
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` -> size, symbols and repetition of each text.  A null
-    text has no words."""
+def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
+    """``docs(text)`` -> the columns ``kept``, and size, symbols and repetition of each
+    text.  A null text has no words."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda s: F.regexp_like(s, F.lit(r"[^\x20\x09-\x0D]")))
-    return (docs.select("doc_id", text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
-            .select("doc_id", F.size("words").cast("long").alias("n_words"),
+    return (docs.select(*kept, text.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
+            .select(*kept, F.size("words").cast("long").alias("n_words"),
                     F.length(without(F.col("text"), " \t\n\x0b\x0c\r")).cast("long").alias("word_chars"),
                     (F.length("text") - F.length(without(F.col("text"), SYMBOLS))).cast("long").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -67,49 +67,74 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             .withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))))
 
 
-def boilerplate_words(docs: DataFrame, max_documents: int = 50, max_share: float = 0.002) -> DataFrame:
-    """``docs(doc_id, text, source)`` -> ``doc_id`` and the words of its lines that
-    are boilerplate on its host; documents without such lines have no row.
+def host_of(source: Column) -> Column:
+    """A missing host is one."""
+    return F.coalesce(source, F.lit(""))
+
+
+def boilerplate_lines(docs: DataFrame, max_documents: int = 50, max_share: float = 0.002) -> DataFrame:
+    """``docs(doc_id, text, source)`` -> for each text with lines that are boilerplate
+    on its host, by ``doc_id``, ``host`` and ``copy`` (a hash of the text): the places
+    of these lines in ``removed``, from 0, and their ``boilerplate_words``.
 
     A line is boilerplate if more distinct documents of the host hold it than
-    ``max_documents`` and than ``max_share`` of them.  A missing host is one."""
+    ``max_documents`` and than ``max_share`` of them.  Digits and punctuation don't
+    tell lines apart, unless a line has nothing else."""
     normalised = lambda line: F.lower(F.trim(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " ")))
-    host = F.coalesce("source", F.lit(""))
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda s: F.struct(
-        F.xxhash64(normalised(s)).alias("line"), F.size(words_of(s)).alias("words"))), lambda s: s["words"] > 0)
+    key = lambda line: bound(normalised(line), lambda n: F.xxhash64(F.when(n == "", F.trim(line)).otherwise(n)))
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda s, i: F.struct(
+        key(s).alias("line"), i.alias("at"), F.size(words_of(s)).alias("words"))), lambda s: s["words"] > 0)
     # Hashes are a small part of the texts: they are written, not computed twice.
     path = work_dir(docs.sparkSession, "line-hashes")
-    (docs.where("text IS NOT NULL").select("doc_id", host.alias("host"), F.xxhash64("text").alias("copy"), F.explode(lines).alias("s"))
+    (docs.where("text IS NOT NULL").select("doc_id", host_of(F.col("source")).alias("host"), F.xxhash64("text").alias("copy"),
+                                           F.explode(lines).alias("s"))
      .select("doc_id", "host", "copy", "s.*").write.parquet(path))
     per_doc = docs.sparkSession.read.parquet(path)
     # Sizes count documents, so the copies of one count once here too.
     hosts = per_doc.select("host", "copy").distinct().groupBy("host").count()
+    # Documents without an id come last.
+    order = F.struct(F.col("first").isNull(), "first", "copy")
     shared = (per_doc.groupBy("host", "line", "copy").agg(F.min("doc_id").alias("first"))
-              .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("copy", "first").alias("first_copy"))
+              .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("copy", order).alias("first_copy"))
               .where(F.col("n") > max_documents).join(hosts, "host").where(F.col("n") > max_share * F.col("count"))
               .select("host", "line", "first_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
     # A line may be in a third of all documents, so each is joined in many parts.
-    return (per_doc.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+    return (per_doc.withColumn("part", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(SPREAD)).cast("int"))
             .join(shared, ["host", "line", "part"]).where(F.col("copy") != F.col("first_copy"))
-            .groupBy("doc_id").agg(F.sum("words").cast("long").alias("boilerplate_words")))
+            .groupBy("doc_id", "host", "copy").agg(F.collect_set(F.struct("at", "words")).alias("lines"))
+            .select("doc_id", "host", "copy", F.col("lines.at").alias("removed"),
+                    F.aggregate("lines.words", F.lit(0).cast("long"), lambda n, w: n + w).alias("boilerplate_words")))
+
+
+def judged(docs: DataFrame, min_words: int, max_removed: float, **limits) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its text without boilerplate, beside the
+    statistics of its whole text and the verdict."""
+    rows = docs.select(F.struct("*").alias("row"), "text", F.col("doc_id").alias("id"), host_of(F.col("source")).alias("of_host"),
+                       F.xxhash64("text").alias("of_copy"))
+    found = boilerplate_lines(docs, **limits)
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of_host") == F.col("host")) & (F.col("of_copy") == F.col("copy"))
+    lost = F.coalesce("boilerplate_words", F.lit(0))
+    depleted = (lost > 0) & ((F.col("n_words") - lost < min_words) | (lost > max_removed * F.col("n_words")))
+    text = F.col("row.text")
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains("removed", i)), "\n")
+    return (text_statistics(rows, "row", "id", "of_host", "of_copy").join(found, same, "left")
+            .withColumn("row", F.col("row").withField("text", F.when(F.col("removed").isNull(), text).otherwise(rest)))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted).withColumn("boilerplate_words", lost))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_removed: float = 0.8, **limits) -> DataFrame:
-    """``docs(doc_id, text, source)`` -> the statistics of each text and whether it
-    is kept: it passes the rules for repetition and size, and without boilerplate
-    it still has ``min_words`` words and has lost at most ``max_removed`` of them.
+    """``docs(doc_id, text, source)`` -> the statistics of each text, whether it is
+    kept, and the text without its boilerplate lines.  It is kept if it passes the
+    rules for repetition and size, and without boilerplate still has ``min_words``
+    words and has lost at most ``max_removed`` of them.
 
-    One row per input row.  Rows that share a ``doc_id`` are judged by the
-    boilerplate of all; rows without one have none."""
-    removed = boilerplate_words(docs, **limits)
-    lost = F.coalesce("boilerplate_words", F.lit(0))
-    depleted = (lost > 0) & ((F.col("n_words") - lost < min_words) | (lost > max_removed * F.col("n_words")))
-    return (text_statistics(docs).join(removed, "doc_id", "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & ~depleted).alias("kept"), lost.alias("boilerplate_words")))
+    One row per input row, each judged by its own text."""
+    return judged(docs.select("doc_id", "text", "source"), min_words, max_removed, **limits).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "boilerplate_words", "row.text")
 
 
-def passing_quality(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs``, all columns, that ``judge_quality`` keeps."""
-    rejected = judge_quality(docs, **limits).where("NOT kept").select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+def passing_quality(docs: DataFrame, min_words: int = 10, max_removed: float = 0.8, **limits) -> DataFrame:
+    """The rows of ``docs``, all columns, that ``judge_quality`` keeps, their texts
+    without boilerplate lines."""
+    return judged(docs, min_words, max_removed, **limits).where("kept").select("row.*")

@@ -21,6 +21,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words
 #: Tasks over which the documents of one line are spread when its count is joined.
 SPREAD = 16
+#: Distinct documents of a host that may share a line.  The number is the same for all
+#: hosts, so that the same repetition gets the same verdict on small and large ones.
+MAX_DOCUMENTS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -72,14 +75,14 @@ def host_of(source: Column) -> Column:
     return F.coalesce(source, F.lit(""))
 
 
-def boilerplate_lines(docs: DataFrame, max_documents: int = 50, max_share: float = 0.002) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs(doc_id, text, source)`` -> for each text with lines that are boilerplate
     on its host, by ``doc_id``, ``host`` and ``copy`` (a hash of the text): the places
     of these lines in ``removed``, from 0, and their ``boilerplate_words``.
 
-    A line is boilerplate if more distinct documents of the host hold it than
-    ``max_documents`` and than ``max_share`` of them.  Digits and punctuation don't
-    tell lines apart, unless a line has nothing else."""
+    A line is boilerplate if more than ``max_documents`` distinct documents of the
+    host hold it, however many it has.  Digits and punctuation don't tell lines
+    apart, unless a line has nothing else."""
     normalised = lambda line: F.lower(F.trim(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " ")))
     key = lambda line: bound(normalised(line), lambda n: F.xxhash64(F.when(n == "", F.trim(line)).otherwise(n)))
     lines = F.filter(F.transform(F.split("text", "\n"), lambda s, i: F.struct(
@@ -90,13 +93,11 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = 50, max_share: float
                                            F.explode(lines).alias("s"))
      .select("doc_id", "host", "copy", "s.*").write.parquet(path))
     per_doc = docs.sparkSession.read.parquet(path)
-    # Sizes count documents, so the copies of one count once here too.
-    hosts = per_doc.select("host", "copy").distinct().groupBy("host").count()
     # Documents without an id come last.
     order = F.struct(F.col("first").isNull(), "first", "copy")
     shared = (per_doc.groupBy("host", "line", "copy").agg(F.min("doc_id").alias("first"))
               .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("copy", order).alias("first_copy"))
-              .where(F.col("n") > max_documents).join(hosts, "host").where(F.col("n") > max_share * F.col("count"))
+              .where(F.col("n") > max_documents)
               .select("host", "line", "first_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
     # A line may be in a third of all documents, so each is joined in many parts.
     return (per_doc.withColumn("part", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(SPREAD)).cast("int"))

@@ -4,8 +4,9 @@ Known formats are found by patterns.  Other candidates are long strings without
 spaces.  A window slides over each and keeps the Shannon entropy of its
 characters from counts alone: a step needs only the count of the character that
 enters and of the one that leaves.  A candidate is a secret if the entropy of a
-window passes the limit of its character class, unless an allow-list of formats
-that are known to be harmless matches it.  All of this is column expressions.
+window passes the limit of the characters in that window, so a name or a path
+before a secret doesn't hide it.  Parts of a path in formats that are known to be
+harmless are left out.  All of this is column expressions.
 
 Positions count code points.  They come from the lengths of the matches and of
 the text between them, so texts are never marked or changed.
@@ -21,15 +22,16 @@ from autolien.llm.common import bound
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: '=' parts a name from its value, save as padding at the end.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 WINDOW = 20
 #: Least entropy, in bits a character, of a window of a secret, by the characters
-#: that a candidate holds; the first class that matches holds.
-CLASSES = [(r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Za-z]+$", 3.6), (r"^[0-9A-Za-z+/_=-]+$", 3.7)]
-#: Harmless formats: words and paths without digits, ids in UUID form, dates and
-#: numbers, and placeholders.
-ALLOWED = [r"^[^0-9]+$", r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-           r"^[0-9/_+=-]+$", r"(?i)example|sample|placeholder|xxxx"]
+#: that it holds; the first class that matches holds.  Words without digits and
+#: numbers are none.
+CLASSES = [(r"^[^0-9]+$", 99.0), (r"^[0-9/_+=-]+$", 99.0), (r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Za-z]+$", 3.6), (r"", 3.7)]
+#: Harmless parts between slashes: placeholders, and ids in UUID form.
+HARMLESS = (r"(?i)(?<![^/])(?:[^/]*(?:example|sample|placeholder|xxxx)[^/]*|"
+            r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![^/])")
 KINDS = ["assign", "access", "hex", "entropy"]
 BLOCK = 256
 
@@ -67,16 +69,28 @@ def spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     return F.when(F.regexp_like(text, F.lit(pattern)), all_spans).otherwise(none)
 
 
-def highest_entropy(value: Column) -> Column:
-    """The highest entropy, in bits a character, of the windows over a string.
+def least_entropy(window: Column) -> Column:
+    limit = F.lit(CLASSES[-1][1])
+    for pattern, least in reversed(CLASSES[:-1]):
+        limit = F.when(F.regexp_like(window, F.lit(pattern)), least).otherwise(limit)
+    return limit
+
+
+def has_random_window(value: Column) -> Column:
+    """Whether the entropy of a window over the string reaches the limit of its class.
 
     With n characters and counts c it is log2(n) - sum(c * log2(c)) / n; the sum
     is carried on from window to window."""
     part = lambda c: F.when(c > 1, c * F.log2(c.cast("double"))).otherwise(0.0)
     count = lambda window, c: F.size(F.filter(window, lambda x: x == c))
-    state = lambda total, least: F.struct(total.alias("total"), least.alias("least"))
-
-    def least_sum(chars: Column) -> Column:
+    state = lambda total, found: F.struct(total.alias("total"), found.alias("found"))
+    entropy = lambda total: F.log2(F.lit(float(WINDOW))) - total / WINDOW
+    lowest = min(least for _, least in CLASSES)
+    # Most windows are below all limits and need no class.
+    passes = lambda total, i: F.when(entropy(total) < lowest, False).otherwise(
+        entropy(total) >= least_entropy(F.substring(value, i + 1, F.lit(WINDOW))))
+
+    def search(chars: Column) -> Column:
         first = F.slice(chars, 1, WINDOW)
         total = bound(first, lambda w: F.aggregate(F.array_distinct(w), F.lit(0.0), lambda done, c: done + part(count(w, c))))
         steps = F.when(F.size(chars) > WINDOW, F.sequence(F.lit(1), F.size(chars) - WINDOW)).otherwise(
@@ -90,21 +104,18 @@ def highest_entropy(value: Column) -> Column:
                 return F.when(new == old, s["total"]).otherwise(
                     s["total"] + part(n + 1) - part(n) + part(o - 1) - part(o))
 
-            return bound(bound(F.slice(chars, i, WINDOW), after), lambda t: state(t, F.least(s["least"], t)))
+            moved = bound(bound(F.slice(chars, i, WINDOW), after), lambda t: state(t, passes(t, i)))
+            return F.when(s["found"], s).otherwise(moved)
 
-        return F.aggregate(steps, bound(total, lambda t: state(t, t)), step, lambda s: s["least"])
+        return F.aggregate(steps, bound(total, lambda t: state(t, passes(t, F.lit(0)))), step, lambda s: s["found"])
 
-    return F.log2(F.lit(float(WINDOW))) - bound(F.split(value, ""), least_sum) / WINDOW
+    return bound(F.split(value, ""), search)
 
 
 def looks_random(value: Column) -> Column:
-    limit = F.lit(99.0)
-    for pattern, least in reversed(CLASSES):
-        limit = F.when(F.regexp_like(value, F.lit(pattern)), least).otherwise(limit)
-    harmless = F.lit(False)
-    for pattern in ALLOWED:
-        harmless |= F.regexp_like(value, F.lit(pattern))
-    return F.when(harmless, False).otherwise(highest_entropy(value) >= limit)
+    rest = lambda v: F.when((F.length(v) < WINDOW) | ~F.regexp_like(v, F.lit("[0-9]")), False).otherwise(has_random_window(v))
+    return F.when(~F.regexp_like(value, F.lit("[0-9]")), False).otherwise(
+        bound(F.regexp_replace(value, HARMLESS, ""), rest))
 
 
 def secrets_in(text: Column) -> Column:

@@ -1,16 +1,18 @@
 """Licence notices in texts, by the Dice coefficient over word bigrams.
 
-Lines and paragraphs are normalised to words and compared with the templates below.
-Two sets of bigrams can reach a coefficient only if their sizes are close enough,
-so a passage is compared with few templates: those of a fitting size that share a
-bigram with it.
+The words of a whole text are compared with the notices below and with the full
+texts in ``licenses/``, wherever a notice stands and however its lines are wrapped.
+A passage begins and ends with a bigram of the template.  It reaches a coefficient t
+if its shared bigrams, at 2 - t each, outweigh the others, at t each, by t for each
+bigram of the template; so the best passage is a run with the highest sum, which one
+walk over the shared bigrams finds.
 """
 
 from __future__ import annotations
 
+import os
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,44 +53,87 @@ WORD = re.compile(r"[a-z0-9]+")
 SCHEMA = "doc_id long, licenses array<string>, license string, dice double, passage string"
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    words = WORD.findall(text.lower())
-    return set(zip(words, words[1:]))
+def full_texts() -> list[tuple[str, str]]:
+    """Licence texts by SPDX identifier, the name of their file."""
+    folder = os.path.join(os.path.dirname(os.path.abspath(__file__)), "licenses")
+    found = []
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            found.append((name.removesuffix(".txt"), f.read()))
+    return found
+
+
+def lower(text: str) -> str:
+    """In lower case, with every character at its place."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def bigrams(text: str) -> list[tuple[str, str]]:
+    words = WORD.findall(lower(text))
+    return list(zip(words, words[1:]))
 
 
 class Templates:
-    def __init__(self, threshold: float = THRESHOLD):
+    def __init__(self, templates: list[tuple[str, str]], threshold: float = THRESHOLD):
         self.threshold = threshold
-        self.sets = [bigrams(t) for _, t in TEMPLATES]
+        self.names = [name for name, _ in templates]
+        self.sets = [set(bigrams(t)) for _, t in templates]
         self.having: dict[tuple[str, str], list[int]] = {}
         for i, own in enumerate(self.sets):
             for b in own:
                 self.having.setdefault(b, []).append(i)
 
+    def runs(self, places: Iterable[int], own: list[tuple[str, str]], size: int) -> Iterator[tuple[int, int]]:
+        """First and last place of the runs that reach the threshold.  A bigram that
+        a run has already counts no more."""
+        t, total, best, first, last, at = self.threshold, 0.0, 0.0, 0, 0, None
+        seen: set[tuple[str, str]] = set()
+        for p in places:
+            total -= t * (abs(p - at) - 1) if at is not None else 0
+            if total <= 0:
+                if best >= t * size - 1e-9:
+                    yield min(first, last), max(first, last)
+                total, best, first, seen = 0.0, 0.0, p, set()
+            if own[p] not in seen:
+                seen.add(own[p])
+                total += 2 - t
+            if total > best:
+                best, last = total, p
+            at = p
+        if best >= t * size - 1e-9:
+            yield min(first, last), max(first, last)
+
     def matches(self, text: str) -> list[tuple[float, str, str]]:
         """``(coefficient, licence, passage)``, the best first."""
-        passages = text.split("\n")
-        if "\n\n" in text:
-            passages += [p for p in re.split(r"\n\s*\n", text) if "\n" in p]
-        found = set()
-        for passage in passages:
-            own = bigrams(passage)
-            shared = Counter(i for b in self.having.keys() & own for i in self.having[b])
-            for i, n in shared.items():
-                size = len(self.sets[i])
-                if 2 * min(size, len(own)) < self.threshold * (size + len(own)):
-                    continue  # even a whole overlap would not suffice
-                if (dice := 2 * n / (size + len(own))) >= self.threshold:
-                    found.add((dice, TEMPLATES[i][0], passage))
+        own = bigrams(text)
+        places: dict[int, list[int]] = {}
+        for p, b in enumerate(own):
+            if b in self.having:
+                for i in self.having[b]:
+                    places.setdefault(i, []).append(p)
+        found, words = set(), None
+        for i, at in places.items():
+            size = len(self.sets[i])
+            if (2 - self.threshold) * len(at) < self.threshold * size - 1e-9:
+                continue  # even without other words between them they would not suffice
+            # From the end too: a piece of a notice before a whole one may join its run.
+            for first, last in {*self.runs(at, own, size), *self.runs(reversed(at), own, size)}:
+                passage = set(own[first:last + 1])
+                dice = 2 * len(passage & self.sets[i]) / (size + len(passage))
+                words = words or [m.span() for m in WORD.finditer(lower(text))]
+                found.add((dice, self.names[i], text[words[first][0]:words[last + 1][1]]))
         return sorted(found, key=lambda m: (-m[0], m[1], m[2]))
 
 
 def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs(doc_id, text)`` -> the licences whose notices a text holds, and the best
+    """``docs(doc_id, text)`` -> the licences whose notices or texts a text holds, and the best
     match with its coefficient and passage (ties: by name, then by passage).  One row
     per input row; without a notice the list is empty and the rest null."""
+    known = TEMPLATES + full_texts()
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates(threshold)
+        templates = Templates(known, threshold)
         for batch in sliced(batches):
             found = [templates.matches(t) for t in texts(batch)]
             best = [m[0] if m else (None, None, None) for m in found]

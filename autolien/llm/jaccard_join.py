@@ -271,12 +271,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 payload.append(np.append(np.uint64(len(own)), bitmap(own)).tobytes() if len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(first, pa.list_(pa.int64())), pa.array(payload, pa.binary())],
-                ["doc_id", "n_shingles", "set_id", "first", "payload"])
+                 pa.array(first, pa.list_(pa.int64())), pa.array(payload, pa.binary()), batch.column("copy")],
+                ["doc_id", "n_shingles", "set_id", "first", "payload", "copy"])
 
     path = work_dir(spark, "shingle-sets")
-    by_batch(docs, ["doc_id", "text"], "doc_id long, n_shingles long, set_id long, first array<long>, payload binary",
-             rows).write.parquet(path)
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    by_batch(hashed, ["doc_id", "text", "copy"],
+             "doc_id long, n_shingles long, set_id long, first array<long>, payload binary, copy long", rows).write.parquet(path)
     sets = spark.read.parquet(path)
     known = sets.where("set_id IS NOT NULL")
 
@@ -289,8 +290,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     linked(members, exact=False).write.parquet(path)
     possible = groups(spark.read.parquet(path))
 
-    # One document stands for each set that may have a partner.
-    one = (known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    # One document stands for each set that may have a partner.  Its id may be missing
+    # or shared, so the hash of its text is part of what finds it.
+    lowest_id = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))
+    one = (known.groupBy("set_id").agg(lowest_id.alias("of")).select("set_id", F.col("of.doc_id").alias("id"), F.col("of.copy").alias("of_copy"))
            .join(possible.withColumnRenamed("node", "set_id"), "set_id"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +302,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("set_id"), pa.array(found, pa.binary())],
                                              ["block", "set_id", "payload"])
 
-    texts = docs.select("doc_id", "text").join(one, "doc_id")
+    texts = hashed.join(one, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of_copy")))
     full = by_batch(texts, ["component", "set_id", "text"], "block long, set_id long, payload binary", whole)
     path = work_dir(spark, "links")
     linked(full.dropDuplicates(["set_id"]), exact=True).write.parquet(path)

@@ -1,63 +1,72 @@
-"""Connected components of a bipartite node-hub graph by min-label
-propagation with pointer jumping.
-
-Nodes are linked through hubs (here: vehicle ids through the VINs they
-carry).  Each round, every hub takes the smallest label of its nodes and
-every node the smallest label of its hubs; labels start as the node itself,
-so at convergence each node holds the smallest node of its component.  A
-round is two joins and two aggregations over the distinct edges; the
-aggregations pre-aggregate per task, so a hub with a huge number of nodes
-is never gathered whole.  Lineage is cut with ``checkpoint()`` every few
-rounds, into the shared checkpoint folder.
+"""Connected components by stars.
+
+Each round ties every node's larger neighbours, then its smaller ones, to the
+smallest node around it, until each component is a star around its smallest node.
+The number of rounds grows with the logarithm of the size of a component.  Rounds are
+written to the shared work folder, so neither the plan nor what a lost executor costs
+grows with them, and a round is removed once the next one is written.
+
+A node may have a large share of all edges.  Nodes above a thousandth of the edges are
+at most two thousand, so what their neighbours need is broadcast; no task gathers the
+edges of such a node.
 """
 
 from __future__ import annotations
 
-import itertools
-import logging
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder, computing it once (it is kept
-    in memory while the checkpoint is written)."""
-    df = df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
-
-
-def bipartite_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
-    """``nodes(node)``, ``edges(node, hub)`` -> ``(node, component)`` where
-    component is the smallest node (binary order) reachable through hubs."""
-    from autolien.session import checkpoint_root
-    checkpoint_root(nodes.sparkSession)
-    edges = _checkpointed(edges.select("node", "hub").distinct())
-    labels = _checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for i in itertools.count():
-        hub_label = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
-        offered = (edges.join(hub_label, "hub").groupBy("node").agg(F.min("hub_label").alias("offered")))
-        step = (labels.join(offered, "node", "left")
-                .select("node", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("offered", "label")).alias("label")))
-        # Pointer jumping: take the label of the node named by the label, which
-        # halves label chains and brings the rounds down to about log(diameter).
-        parent = step.select(F.col("node").alias("__p"), F.col("label").alias("__pl"))
-        new = (step.join(parent, step["label"] == parent["__p"], "left")
-               .select("node", F.least("label", F.coalesce("__pl", "label")).alias("label"), "old")
-               .withColumn("changed", F.col("label") < F.col("old")).drop("old"))
-        new = _checkpointed(new) if (i + 1) % checkpoint_every == 0 else new.persist()
-        t0 = time.time()
-        changed = new.where("changed").limit(1).count()
-        log.debug("round %d: %.1f s", i + 1, time.time() - t0)
-        labels.unpersist()
-        labels = new.select("node", "label")
-        if changed == 0:
-            log.info("components converged after %d rounds", i + 1)
+from autolien.session import discard, work_dir
+
+SHARE = 1000  # a node with more than this part of the edges is broadcast
+FEW = 1000  # edges that a single task may always hold for a node
+
+
+def _tied(pairs: DataFrame, limit: int, larger: bool) -> DataFrame:
+    """Edges ``(node, hub)`` that tie the larger (or smaller) neighbours of each
+    node to the smallest node around it."""
+    around = pairs.union(pairs.select("hub", "node")) if larger else pairs
+    low = (around.groupBy("node").agg(F.min("hub").alias("low"), F.count("*").alias("n"))
+           .withColumn("low", F.least("node", "low")))
+    marked = around.join(F.broadcast(low.where(F.col("n") > limit).drop("n")), "node", "left")
+    joined = marked.where("low IS NOT NULL").unionByName(
+        marked.where("low IS NULL").drop("low").join(low.where(F.col("n") <= limit).drop("n"), "node"))
+    if larger:
+        return joined.where("hub > node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
+    rest = joined.where("hub <> low").select(F.col("hub").alias("node"), F.col("low").alias("hub"))
+    return rest.union(low.select("node", F.col("low").alias("hub"))).distinct()
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``edges(node, hub)`` -> ``(node, component)`` for every node that has an edge to
+    another; the component is the smallest node that edges lead to.  Edges may repeat
+    and go either way; those with a null are left out."""
+    spark = edges.sparkSession
+    pairs = (edges.where("node <> hub")
+             .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).distinct())
+    path = work_dir(spark, "components")
+    pairs.write.parquet(path)
+    pairs, state = spark.read.parquet(path), None
+    while True:
+        found = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "hub"))).first()
+        if found == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = found
+        for larger in (True, False):
+            before, path = path, work_dir(spark, "components")
+            _tied(pairs, max(FEW, 2 * state[0] // SHARE), larger).write.parquet(path)
+            pairs = spark.read.parquet(path)
+            discard(spark, before)
+    return pairs.select("node", F.col("hub").alias("component")).union(pairs.select("hub", "hub").distinct())
+
+
+def bipartite_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes(node)``, ``edges(node, hub)``, both text -> ``(node, component)`` where
+    the component is the smallest node (binary order) reachable through hubs.  Nodes
+    without a hub are their own component."""
+    # Nodes sort before hubs, so the smallest of a component is a node.
+    tagged = edges.select(F.concat(F.lit("a"), "node").alias("node"), F.concat(F.lit("b"), "hub").alias("hub"))
+    found = (components(tagged).where(F.col("node").startswith("a"))
+             .select(F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("component")))
+    return (nodes.select("node").distinct().join(found, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))

@@ -60,9 +60,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/autolien/{name}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/autolien/{name}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`work_dir` named in this run, once nothing reads it."""
+    if path not in _made:
+        raise ValueError(f"{path} is not a work folder of this run")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
 
 
 def local_path(path: str) -> str:

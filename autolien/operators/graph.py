@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from autolien.operators.joins import join_counted
 from autolien.session import discard, work_dir
 
 SHARE = 1000  # a node with more than this part of the edges is broadcast
@@ -28,9 +29,7 @@ def _tied(pairs: DataFrame, limit: int, larger: bool) -> DataFrame:
     around = pairs.union(pairs.select("hub", "node")) if larger else pairs
     low = (around.groupBy("node").agg(F.min("hub").alias("low"), F.count("*").alias("n"))
            .withColumn("low", F.least("node", "low")))
-    marked = around.join(F.broadcast(low.where(F.col("n") > limit).drop("n")), "node", "left")
-    joined = marked.where("low IS NOT NULL").unionByName(
-        marked.where("low IS NULL").drop("low").join(low.where(F.col("n") <= limit).drop("n"), "node"))
+    joined = join_counted(around, low, "node", limit)
     if larger:
         return joined.where("hub > node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
     rest = joined.where("hub <> low").select(F.col("hub").alias("node"), F.col("low").alias("hub"))

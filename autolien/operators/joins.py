@@ -133,3 +133,17 @@ def spread_null_left_join(left: DataFrame, right: DataFrame, left_key: str, righ
     cond = ((l["__null"] == r["__rnull"]) & (l["__salt"] == r["__rsalt"])
             & l[left_key].eqNullSafe(r["__rkey"]))
     return l.join(r, cond, "left").drop("__null", "__salt", "__rnull", "__rsalt", "__rkey")
+
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, limit: int) -> DataFrame:
+    """``rows`` left-joined with ``table(key, n, ...)``, which has one row for each key
+    and in ``n`` how many of ``rows`` have it; the columns after ``n`` are added.
+
+    What keys with more than ``limit`` rows need is broadcast, so no task gathers the
+    rows of one of them.  They are at most the number of rows divided by ``limit``."""
+    added = [c for c in table.columns if c not in (key, "n")]
+    hot = table.where(F.col("n") > limit).select(key, F.struct(*added).alias("__found"))
+    marked = rows.join(F.broadcast(hot), key, "left")
+    found = marked.where(F.col("__found").isNotNull()).select(*rows.columns, "__found.*")
+    rest = table.where(F.col("n") <= limit).select(key, *added)
+    return found.unionByName(marked.where(F.col("__found").isNull()).drop("__found").join(rest, key, "left"))

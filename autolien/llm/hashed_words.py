@@ -49,9 +49,10 @@ class Part:
     words: np.ndarray
 
 
-def hashed_words(column: pa.Array) -> Iterator[Part]:
+def hashed_words(column: pa.Array, between: np.ndarray = BLANK) -> Iterator[Part]:
     """64-bit hashes of the words (ASCII letters in lower case) of each text, in
-    parts of about a megabyte.  A null text has no words."""
+    parts of about a megabyte.  A null text has no words.  ``between`` marks the
+    bytes that lie between words."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -63,7 +64,7 @@ def hashed_words(column: pa.Array) -> Iterator[Part]:
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PART, "right")) - 1)
         own = offsets[at:end + 1] - offsets[at]
         text = data[offsets[at]:offsets[end]]
-        blank = BLANK[text]
+        blank = between[text]
         edge = np.ones(len(text) + 1, bool)  # a word can't go on past these places
         edge[1:-1] = blank[1:] != blank[:-1] if len(text) else []
         edge[own] = True

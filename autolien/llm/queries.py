@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from autolien.llm.class_language_model import score_texts, train_class_model
 from autolien.llm.common import tokenizer_file
+from autolien.llm.embedding_groups import embedding_groups
 from autolien.llm.fingerprints import edited_fingerprints
 from autolien.llm.jaccard_join import near_duplicate_groups
 from autolien.llm.license_scan import scan_licenses
 from autolien.llm.packing import pack_documents
 from autolien.llm.quality import judge_quality
+from autolien.llm.reversed_search import rank_documents
 from autolien.llm.secret_scan import secret_digest
 from autolien.llm.token_counts import token_counts
 from autolien.llm.toxicity import held_out, score_toxicity, train_toxicity
@@ -78,3 +80,13 @@ def word_token_digests(spark: SparkSession, root: str) -> DataFrame:
     found = encode_words(documents(spark, root), tokenizer_file("word_bpe_49k.json"))
     return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The documents closest to each benchmark item, to find items that leaked."""
+    return rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each vector belongs to."""
+    return embedding_groups(spark.read.parquet(f"{root}/embeddings.parquet"))

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from autolien.llm.common import bound
+from autolien.operators.joins import join_counted
 from autolien.session import work_dir
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8  # words
-#: Tasks over which the documents of one line are spread when its count is joined.
-SPREAD = 16
+#: Words of a line that may be boilerplate, not counting those of digits and punctuation.
+#: Shorter ones, such as a brace or the head of a function, are common in any text.
+MIN_LINE_WORDS = 3
 #: Distinct documents of a host that may share a line.  The number is the same for all
 #: hosts, so that the same repetition gets the same verdict on small and large ones.
 MAX_DOCUMENTS = 3
@@ -75,51 +77,55 @@ def host_of(source: Column) -> Column:
     return F.coalesce(source, F.lit(""))
 
 
+def copy_key(text: Column, source: Column) -> Column:
+    """The same for equal texts of one host."""
+    return F.xxhash64(host_of(source), text)
+
+
 def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs(doc_id, text, source)`` -> for each text with lines that are boilerplate
-    on its host, by ``doc_id``, ``host`` and ``copy`` (a hash of the text): the places
-    of these lines in ``removed``, from 0, and their ``boilerplate_words``.
+    on its host, by ``row`` (a hash of ``doc_id``, host and text): the places of these
+    lines in ``removed``, from 0, and their ``boilerplate_words``.
 
     A line is boilerplate if more than ``max_documents`` distinct documents of the
     host hold it, however many it has.  Digits and punctuation don't tell lines
-    apart, unless a line has nothing else."""
+    apart.  Lines of fewer than ``MIN_LINE_WORDS`` words besides these stay."""
+    spark = docs.sparkSession
     normalised = lambda line: F.lower(F.trim(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " ")))
-    key = lambda line: bound(normalised(line), lambda n: F.xxhash64(F.when(n == "", F.trim(line)).otherwise(n)))
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda s, i: F.struct(
-        key(s).alias("line"), i.alias("at"), F.size(words_of(s)).alias("words"))), lambda s: s["words"] > 0)
+    host = host_of(F.col("source"))
+    line = lambda s, i: bound(normalised(s), lambda n: F.struct(
+        F.when(F.size(F.split(n, " ")) >= MIN_LINE_WORDS, F.xxhash64(host, n)).alias("line"), i.alias("at"), F.size(words_of(s)).alias("words")))
+    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda s: s["line"].isNotNull())
     # Hashes are a small part of the texts: they are written, not computed twice.
-    path = work_dir(docs.sparkSession, "line-hashes")
-    (docs.where("text IS NOT NULL").select("doc_id", host_of(F.col("source")).alias("host"), F.xxhash64("text").alias("copy"),
-                                           F.explode(lines).alias("s"))
-     .select("doc_id", "host", "copy", "s.*").write.parquet(path))
-    per_doc = docs.sparkSession.read.parquet(path)
-    # Documents without an id come last.
+    path = work_dir(spark, "line-hashes")
+    (docs.where("text IS NOT NULL").select("doc_id", copy_key(F.col("text"), F.col("source")).alias("copy"), lines.alias("lines"))
+     .where(F.size("lines") > 0).write.parquet(path))
+    per_doc = spark.read.parquet(path)
+    # Equal texts are one document.  Those without an id come last.
+    copies = per_doc.groupBy("copy").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.first("lines.line").alias("lines"))
     order = F.struct(F.col("first").isNull(), "first", "copy")
-    shared = (per_doc.groupBy("host", "line", "copy").agg(F.min("doc_id").alias("first"))
-              .groupBy("host", "line").agg(F.count("*").alias("n"), F.min_by("copy", order).alias("first_copy"))
-              .where(F.col("n") > max_documents)
-              .select("host", "line", "first_copy", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
-    # A line may be in a third of all documents, so each is joined in many parts.
-    return (per_doc.withColumn("part", F.pmod(F.xxhash64("doc_id", "copy"), F.lit(SPREAD)).cast("int"))
-            .join(shared, ["host", "line", "part"]).where(F.col("copy") != F.col("first_copy"))
-            .groupBy("doc_id", "host", "copy").agg(F.collect_set(F.struct("at", "words")).alias("lines"))
-            .select("doc_id", "host", "copy", F.col("lines.at").alias("removed"),
+    shared = (copies.select("n", "first", "copy", F.explode(F.array_distinct("lines")).alias("line")).groupBy("line")
+              .agg(F.count("*").alias("documents"), F.sum("n").alias("n"), F.min(order).alias("of"))
+              .where(F.col("documents") > max_documents).select("line", "n", F.col("of.copy").alias("first_copy")))
+    # A line may be in a third of all documents.
+    held = per_doc.select(F.xxhash64("doc_id", "copy").alias("row"), "copy", F.explode("lines").alias("s")).select(
+        "row", "copy", "s.*")
+    return (join_counted(held, shared, "line", max(1000, per_doc.count() // 1000)).where(F.col("copy") != F.col("first_copy"))
+            .groupBy("row").agg(F.collect_set(F.struct("at", "words")).alias("lines"))
+            .select("row", F.col("lines.at").alias("removed"),
                     F.aggregate("lines.words", F.lit(0).cast("long"), lambda n, w: n + w).alias("boilerplate_words")))
 
 
 def judged(docs: DataFrame, min_words: int, max_removed: float, **limits) -> DataFrame:
-    """Each row of ``docs`` as ``row``, with its text without boilerplate, beside the
+    """Each row of ``docs`` as ``given``, with its text without boilerplate, beside the
     statistics of its whole text and the verdict."""
-    rows = docs.select(F.struct("*").alias("row"), "text", F.col("doc_id").alias("id"), host_of(F.col("source")).alias("of_host"),
-                       F.xxhash64("text").alias("of_copy"))
-    found = boilerplate_lines(docs, **limits)
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of_host") == F.col("host")) & (F.col("of_copy") == F.col("copy"))
+    rows = docs.select(F.struct("*").alias("given"), "text", F.xxhash64("doc_id", copy_key(F.col("text"), F.col("source"))).alias("row"))
     lost = F.coalesce("boilerplate_words", F.lit(0))
     depleted = (lost > 0) & ((F.col("n_words") - lost < min_words) | (lost > max_removed * F.col("n_words")))
-    text = F.col("row.text")
+    text = F.col("given.text")
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains("removed", i)), "\n")
-    return (text_statistics(rows, "row", "id", "of_host", "of_copy").join(found, same, "left")
-            .withColumn("row", F.col("row").withField("text", F.when(F.col("removed").isNull(), text).otherwise(rest)))
+    return (text_statistics(rows, "given", "row").join(boilerplate_lines(docs, **limits), "row", "left")
+            .withColumn("given", F.col("given").withField("text", F.when(F.col("removed").isNull(), text).otherwise(rest)))
             .withColumn("kept", ~F.col("base_failed") & ~depleted).withColumn("boilerplate_words", lost))
 
 
@@ -131,11 +137,11 @@ def judge_quality(docs: DataFrame, min_words: int = 10, max_removed: float = 0.8
 
     One row per input row, each judged by its own text."""
     return judged(docs.select("doc_id", "text", "source"), min_words, max_removed, **limits).select(
-        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "boilerplate_words", "row.text")
+        "given.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "boilerplate_words", "given.text")
 
 
 def passing_quality(docs: DataFrame, min_words: int = 10, max_removed: float = 0.8, **limits) -> DataFrame:
     """The rows of ``docs``, all columns, that ``judge_quality`` keeps, their texts
     without boilerplate lines."""
-    return judged(docs, min_words, max_removed, **limits).where("kept").select("row.*")
+    return judged(docs, min_words, max_removed, **limits).where("kept").select("given.*")

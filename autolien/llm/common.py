@@ -57,3 +57,20 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed a single time for each row, also
     where ``use`` names it within the lambda of an array function."""
     return F.get(F.transform(F.array(value), use), 0)
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows of ``counts(..., n)`` above the lowest frequency that leaves at most
+    ``size`` of them.  Unlike a sorted limit, this sends no other rows anywhere.
+
+    Frequencies are told apart by a 64th of their binary logarithm.  ``counts`` is read
+    twice, so it should be a written table."""
+    level = F.floor(F.log2("n") * 64)
+    found = counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect()  # at most 64 * 63 rows
+    least, total = None, 0
+    for row in sorted(found, reverse=True):
+        total += row["rows"]
+        if total > size:
+            break
+        least = row["level"]
+    return counts.where(F.lit(False) if least is None else level >= least)

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from autolien.llm.common import by_batch, ship_package
+from autolien.llm.common import by_batch, most_frequent, ship_package
 from autolien.llm.hashed_words import hashed_words, mixed, shingle_hashes
-from autolien.session import work_dir
+from autolien.operators.graph import components
+from autolien.session import discard, work_dir
 
 PERCENT = 80
 COMMON = 100_000  # common shingles that are put last; any number gives the same result
@@ -61,9 +62,11 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
                     size = 0
         yield frequent()
 
-    top = (by_batch(docs, ["text"], "key long, n long", rows).groupBy("key").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "key").limit(COMMON).toPandas())
-    return top["key"].to_numpy(np.int64).view(np.uint64)[::-1]
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "common-shingles")
+    by_batch(docs, ["text"], "key long, n long", rows).groupBy("key").agg(F.sum("n").alias("n")).write.parquet(path)
+    top = most_frequent(spark.read.parquet(path), COMMON).toPandas().sort_values(["n", "key"], ascending=[True, False])
+    discard(spark, path)
+    return top["key"].to_numpy(np.int64).view(np.uint64)
 
 
 def bitmap(shingles: np.ndarray) -> np.ndarray:
@@ -203,7 +206,7 @@ def linked(blocks: DataFrame, exact: bool) -> DataFrame:
     path = work_dir(spark, "links")
     searched(dealt.unionByName(everywhere), "cell").write.parquet(path)
     first = spark.read.parquet(path)
-    parts = groups(first).withColumnRenamed("node", "set_id")
+    parts = components(first).withColumnRenamed("node", "set_id")
     open_blocks = (dealt.where("cells > 1").join(parts, "set_id", "left")
                    .withColumn("component", F.coalesce("component", "set_id")).groupBy("block")
                    .agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("block"))
@@ -212,43 +215,24 @@ def linked(blocks: DataFrame, exact: bool) -> DataFrame:
     return first.unionByName(searched(pairs, "x", "y"))
 
 
-def groups(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` of the nodes that ``edges(node, hub)`` connects; the
-    component is its smallest node.
-
-    Each round ties every node's larger neighbours, then its smaller ones, to the
-    smallest node around it, until each component is a star.  Rounds are written
-    out, so neither the plan nor what a lost executor costs grows with them."""
-    spark = edges.sparkSession
-
-    def tied(pairs: DataFrame, larger: bool) -> DataFrame:
-        around = pairs.union(pairs.select("hub", "node")) if larger else pairs
-        low = around.groupBy("node").agg(F.min("hub").alias("low")).withColumn("low", F.least("node", "low"))
-        joined = around.join(low, "node")
-        if larger:
-            return joined.where("hub > node").select(F.col("hub").alias("node"), F.col("low").alias("hub")).distinct()
-        rest = joined.where("hub <> low").select(F.col("hub").alias("node"), F.col("low").alias("hub"))
-        return rest.union(low.select("node", F.col("low").alias("hub"))).distinct()
-
-    pairs = edges.select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub")).where("node <> hub").distinct()
-    before = None
-    while True:
-        path = work_dir(spark, "components")
-        tied(tied(pairs, True), False).write.parquet(path)
-        pairs = spark.read.parquet(path)
-        state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "hub"))).first()
-        if state == before:
-            break
-        before = state
-    return pairs.select("node", F.col("hub").alias("component")).union(pairs.select("hub", "hub").distinct())
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``docs(doc_id, text)`` -> ``n_shingles`` and ``component_id``, the smallest
     ``doc_id`` that links lead to, for each input row.
 
     A text of fewer than five words is one shingle.  A null text, or one without
     words, has none and is linked with nothing."""
+    sets, similar = similar_sets(docs)
+    lowest = (sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("low")).join(similar, "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id")))
+    smallest = lowest.groupBy("component").agg(F.min("low").alias("component_id"))
+    return (sets.join(lowest.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs(doc_id, text)`` -> the set of shingles of each row, as ``(doc_id, copy,
+    n_shingles, set_id)`` with a hash of the text in ``copy``, and ``(set_id,
+    component)`` of the sets that are linked with others."""
     spark = docs.sparkSession
     common = common_shingles(docs)
     places = np.argsort(common)
@@ -288,7 +272,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = met.join(blocks, "block").join(known.select("set_id", "payload").dropDuplicates(["set_id"]), "set_id")
     path = work_dir(spark, "possible-links")
     linked(members, exact=False).write.parquet(path)
-    possible = groups(spark.read.parquet(path))
+    possible = components(spark.read.parquet(path))
 
     # One document stands for each set that may have a partner.  Its id may be missing
     # or shared, so the hash of its text is part of what finds it.
@@ -306,17 +290,26 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     full = by_batch(texts, ["component", "set_id", "text"], "block long, set_id long, payload binary", whole)
     path = work_dir(spark, "links")
     linked(full.dropDuplicates(["set_id"]), exact=True).write.parquet(path)
-    similar = groups(spark.read.parquet(path)).withColumnRenamed("node", "set_id")
-
-    lowest = (known.groupBy("set_id").agg(F.min("doc_id").alias("low")).join(similar, "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
-    smallest = lowest.groupBy("component").agg(F.min("low").alias("component_id"))
-    return (sets.join(lowest.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    return sets, components(spark.read.parquet(path)).withColumnRenamed("node", "set_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without near duplicates of the document
-    with the smallest ``doc_id`` of their group."""
-    extra = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
+    """The rows of ``docs``, all columns, that stand for their group of near duplicates:
+    those with its smallest ``doc_id`` and, where texts share that id, the smallest hash
+    of a text.  Of rows that agree in both, one stays.
+
+    A missing id comes last.  Rows without words are linked with nothing and all stay."""
+    sets, similar = similar_sets(docs)
+    known = sets.where("set_id IS NOT NULL")
+    of = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))
+    best = (known.groupBy("set_id").agg(of.alias("of")).join(similar, "set_id", "left")
+            .groupBy(F.coalesce("component", "set_id")).agg(F.min("of").alias("of"))
+            .select(F.xxhash64("of.doc_id", "of.copy").alias("row"), F.lit(True).alias("best")))
+    # Most rows stay as they are, so only the others are looked for.
+    found = known.groupBy(F.xxhash64("doc_id", "copy").alias("row")).agg(F.count("*").alias("n")).join(best, "row", "left")
+    path = work_dir(docs.sparkSession, "rows-to-drop")
+    found.where("best IS NULL OR n > 1").select("row", F.col("best").isNotNull().alias("repeated")).write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    rows = docs.select(F.struct("*").alias("given"), F.xxhash64("doc_id", F.xxhash64("text")).alias("row"))
+    once = rows.join(found.where("repeated"), "row", "left_semi").groupBy("row").agg(F.first("given").alias("given"))
+    return rows.join(found, "row", "left_anti").select("given.*").unionByName(once.select("given.*"))

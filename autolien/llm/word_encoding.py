@@ -31,12 +31,14 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from autolien.llm.common import by_batch, byte_characters, shipped_file, sliced, texts
+from autolien.llm.common import by_batch, byte_characters, most_frequent, shipped_file, sliced, texts
+from autolien.session import discard, work_dir
 
 #: The Unicode white space by which the vocabulary's splitting goes.
 BLANK = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 WORDS_KEPT = 500_000
 HEAD = 4096
+LONGEST = 64  # characters of what may stand in the lexicon
 SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
 
 
@@ -230,11 +232,15 @@ def encoder(vocabulary: bytes, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, size: int) -> list[str]:
-    """The ``size`` most frequent words of all texts, and what they consist of."""
+    """Up to ``size`` of the most frequent words of all texts, and what they consist of."""
     # What stands between spaces is counted, which is cheap, and split like any text.
-    top = (docs.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
-           .orderBy(F.desc("count"), "word").limit(size))
-    return sorted({w for (row,) in top.select("word").collect() for w in vocabulary.words(row)}, key=str.encode)
+    # Words that occur once, and texts without spaces, have no use in a lexicon.
+    words = F.filter(F.split("text", " "), lambda w: F.length(w) <= LONGEST)
+    spark, path = docs.sparkSession, work_dir(docs.sparkSession, "frequent-words")
+    docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1").write.parquet(path)
+    found = most_frequent(spark.read.parquet(path), size).select("word").collect()
+    discard(spark, path)
+    return sorted({w for (row,) in found for w in vocabulary.words(row)}, key=str.encode)
 
 
 def encode_words(docs: DataFrame, vocabulary_path: str, lexicon_size: int = 50_000) -> DataFrame:

@@ -66,7 +66,9 @@ def parse_tax_id(c) -> Column:
     whole = (F.when(zero, "0").when((shift >= 0) & (shift <= 19), F.concat(digits, F.repeat(F.lit("0"), shift)))
              .when((shift < 0) & (-shift <= ending), F.substring(digits, F.lit(1), F.length(digits) + shift)))
     number = F.concat(part(1), whole).try_cast("decimal(38,0)").try_cast("bigint")
-    return F.when(text.rlike(NUMBER_PATTERN) & text.rlike("^[+-]?[.]?[0-9]"), number)
+    # Nearly all ids are plain digits, which need none of this.
+    return (F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))
+            .when(text.rlike(NUMBER_PATTERN) & text.rlike("^[+-]?[.]?[0-9]"), number))
 
 
 def tax_id_text(c) -> Column:

@@ -75,7 +75,8 @@ def site_zones(site_dim: DataFrame, zone_dim: DataFrame) -> DataFrame:
     return site_dim.join(z, site_dim["sala"].eqNullSafe(z["__sala"]), "left").drop("__sala")
 
 
-def industry_enriched_fact(base_v2: DataFrame, vehicle_dim: DataFrame, site_dim: DataFrame) -> DataFrame:
+def industry_enriched_fact(base_v2: DataFrame, vehicle_dim: DataFrame, site_dim: DataFrame,
+                           registrations: DataFrame | None = None) -> DataFrame:
     """Row-level fact: the base with its vehicle id stripped of whitespace,
     joined to the vehicle's showroom and site and then to the site's
     attributes.  Both joins match null to null and repeated right keys
@@ -84,13 +85,15 @@ def industry_enriched_fact(base_v2: DataFrame, vehicle_dim: DataFrame, site_dim:
     The vehicle dimension grows with the registry, so that join shuffles,
     with the rows of a null id, or of an id a sample shows to be hot, spread
     over many tasks; the site sheet is fixed and broadcast after a size
-    check.
+    check.  ``registrations`` are the rows that the base was made of: sampling
+    their id column alone is cheaper than sampling the base.
     """
+    ids = (base_v2 if registrations is None else registrations).select(strip_ascii_whitespace("vehicle_id").alias("vehicle_id"))
     base = base_v2.withColumn("vehicle_id", strip_ascii_whitespace("vehicle_id"))
     vd = vehicle_dim.select(F.col("vehicle_id").alias("__vid"), "showroom", "site_id")
     # The dimension holds at most one row per raw id, so a null or hot id has
     # few right rows to repeat.
-    hot = sample_hot_keys(base, "vehicle_id")
+    hot = sample_hot_keys(ids, "vehicle_id")
     joined = spread_null_left_join(base, vd, "vehicle_id", "__vid", hot_keys=hot)
     sd = bounded_broadcast(site_dim.select(F.col("site_id").alias("__sid"), "site_name", "country",
                                            "city", "longitude", "latitude"))

@@ -44,7 +44,7 @@ def _fact(t: Tables) -> DataFrame:
     aliases = dashboard.showroom_alias_map(t.showroom_alias)
     return dashboard.industry_enriched_fact(
         _base_v2(t), dashboard.vehicle_showroom_dimension(t.registry, aliases),
-        dashboard.site_dimension(t.sites))
+        dashboard.site_dimension(t.sites), t.registrations)
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:

@@ -23,6 +23,10 @@ NUMBER_PATTERN = r"^([+-]?)0*([0-9]*)\.?([0-9]*?)(0*)(?:[eE]([+-]?)0*([0-9]+))?\
 # Monthly sheet names start 'DD.MMYYYY': day, dot, month, year.
 MONTHLY_SHEET_PATTERN = r"^[0-9]{2}\.[0-9]{6}"
 
+# Month abbreviations of file names, English and Spanish.
+MONTHS = {"jan": 1, "ene": 1, "feb": 2, "mar": 3, "apr": 4, "abr": 4, "may": 5, "jun": 6, "jul": 7, "aug": 8, "ago": 8,
+          "sep": 9, "oct": 10, "nov": 11, "dec": 12, "dic": 12}
+
 # Brand spellings merged into one canonical brand (exact, case-sensitive).
 BRAND_ALIASES = {
     "MERCEDES BENZ": "MERCEDES-BENZ",
@@ -129,11 +133,32 @@ def ledger_file_date(file_name) -> Column:
                            _digits_to_int(F.substring(name, 4, 2)), F.lit(1))
 
 
+def named_month(text) -> Column:
+    """Number of the month that a three-letter abbreviation names (``Jan``, ``Ene``)."""
+    known = F.create_map(*[F.lit(x) for kv in MONTHS.items() for x in kv])
+    return F.try_element_at(known, F.lower(_col(text)))
+
+
 def market_report_date(file_name, year: int = 2022) -> Column:
-    """Fixed year, month from characters 4-5 and day from 1-2 of the name."""
+    """Fixed year, month from characters 4-5 (or the name of one in 4-6) and day
+    from 1-2 of the name."""
+    name = _col(file_name)
+    month = F.coalesce(_digits_to_int(F.substring(name, 4, 2)), named_month(F.substring(name, 4, 3)))
+    return date_from_parts(F.lit(year), month, _digits_to_int(F.substring(name, 1, 2)))
+
+
+def sheet_name_date(file_name, year: int | None = None) -> Column:
+    """Date of a workbook by its name: ``DD.MMYYYY`` and ``DD.MonYYYY`` give the first
+    of the month, ``MM.YYYY`` too, and ``DD.Mon`` without a year the day in ``year``.
+    Null for any other name."""
     name = _col(file_name)
-    return date_from_parts(F.lit(year), _digits_to_int(F.substring(name, 4, 2)),
-                           _digits_to_int(F.substring(name, 1, 2)))
+    group = lambda pattern, i: F.nullif(F.regexp_extract(name, pattern, i), F.lit(""))
+    named = r"^([0-9]{2})\.([A-Za-z]{3})([0-9]{4})?(?![A-Za-z0-9])"
+    extract = r"^([0-9]{2})\.([0-9]{4})(?![0-9])"
+    month, own_year = named_month(group(named, 2)), group(named, 3).try_cast("int")
+    return F.coalesce(file_report_date(name), date_from_parts(own_year, month, F.lit(1)),
+                      date_from_parts(F.lit(year).cast("int"), month, group(named, 1).try_cast("int")),
+                      date_from_parts(group(extract, 2).try_cast("int"), group(extract, 1).try_cast("int"), F.lit(1)))
 
 
 def flag_is(c, value: str = "SI") -> Column:

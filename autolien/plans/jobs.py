@@ -68,7 +68,9 @@ def land_registrations(spark, root, out_root: str | None = None):
     quarantine of rows whose status is not 'ok') and return the landed rows."""
     from autolien.session import work_dir
     t = _t(spark, root)
-    regs = check_registration_layout(t.registrations, t.path("registrations"))
+    regs = t.registrations
+    for path in regs.inputFiles():  # each file's own schema, read from its footer
+        check_registration_layout(spark.read.parquet(path), path)
     out = out_root or work_dir(spark, "landed_registrations")
     landing.write_landed(landing.landed_registrations(regs), f"{out}/landed", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/landed").select(*landing.LANDED_KEY_COLUMNS)

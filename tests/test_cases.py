@@ -119,3 +119,11 @@ def test_options_lessor_name_leasing_first_unique_right(spark):
     unique = dashboard.dealer_daily_counts(base, window, wd, unique_right=True)
     assert sum(r["vehicles"] for r in every.collect()) == 3
     assert sum(r["vehicles"] for r in unique.collect()) == 2
+
+
+def test_landing_names_a_file_with_another_layout(spark, sf001, tmp_path):
+    regs = spark.read.parquet(f"{sf001}/registrations.parquet").limit(3)
+    regs.coalesce(1).write.parquet(str(tmp_path / "registrations.parquet"))
+    regs.drop("pledge2").coalesce(1).write.mode("append").parquet(str(tmp_path / "registrations.parquet"))
+    with pytest.raises(ValueError, match="part-.*47 columns"):
+        jobs.land_registrations(spark, str(tmp_path))

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from autolien.functions import (brand_canonical, cohort_label, date_from_parts, file_report_date,
-                                flag_is, market_report_date, parse_tax_id, strip_ascii_whitespace,
+                                flag_is, market_report_date, parse_tax_id, sheet_name_date, strip_ascii_whitespace,
                                 tax_id_text)
 from autolien.operators.dedup import keep_first
 from autolien.operators.joins import bounded_broadcast, lookup
@@ -139,3 +139,12 @@ def test_hot_keys_are_spread_and_joined_once(spark):
     got = spread_null_left_join(left, right, "k", "rk", spread=8, hot_keys=hot)
     want = left.join(right, left["k"].eqNullSafe(right["rk"]), "left").drop("rk")
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
+def test_dates_of_workbook_names(spark):
+    # Made-up file names, with months as numbers and as English and Spanish names.
+    cases = {"01.032022-00.xlsx": "2022-03-01", "15.Ene2022-00.xlsx": "2022-01-01", "15.Jan.xlsx": "2021-01-15", "03.ago.xlsx": "2021-08-03",
+             "05.2022 registry-00.xlsx": "2022-05-01", "anual 2021-00.xlsx": None, "01.Foo.xlsx": None, "31.Feb.xlsx": None, None: None}
+    df = one_col(spark, list(cases), "s string").select("s", sheet_name_date("s", 2021).cast("string").alias("d"))
+    assert {r["s"]: r["d"] for r in df.collect()} == cases
+    assert one_col(spark, ["02.Abr.xlsx"], "s string").select(market_report_date("s", 2022)).first()[0] == dt.date(2022, 4, 2)

@@ -15,7 +15,7 @@ from autolien.plans.ledger_refresh import read_ledger, refresh_ledger
 from autolien.plans.lenders import lender_name_map
 from autolien.sources.sinks import publish_bundle, read_published
 from autolien.sources.tables import Tables
-from autolien.sources.workbook import check_headers, decode_sheet, read_workbook_cells, repair_headers, typed_sheet
+from autolien.sources.workbook import HeaderLayout, decode_sheet, read_workbook_cells, repair_headers, typed_sheet
 from pyspark.sql import types as T
 
 # A made-up workbook: two sheets, shared, inline and rich strings, a skipped
@@ -57,10 +57,12 @@ def test_decode_named_sheet(spark, tmp_path):
     rows = {r["source_row"]: list(r["cells"]) for r in cells.collect()}
     assert rows == {1: ["ID", "PRENDA", "PRENDA", "N"], 2: ["V1", None, "NO", "2022"],
                     4: ["x", "TRUE", None, "8.5"]}
-    check_headers(cells.where("source_row = 1").select("source_file", "cells"), 4,
-                  {2: "PRENDA...2", 3: "PRENDA...3"})
-    with pytest.raises(ValueError, match="01.012022-00.xlsx"):
-        check_headers(cells.where("source_row = 1").select("source_file", "cells"), 5)
+    named = ((2, "PRENDA...2"), (3, "PRENDA...3"))
+    checked = read_workbook_cells(spark, str(tmp_path), "Registros", layout=HeaderLayout(4, named))
+    assert checked.count() == cells.count()
+    for layout in (HeaderLayout(5), HeaderLayout(4, ((2, "PRENDA"),))):
+        with pytest.raises(Exception, match="01.012022-00.xlsx"):
+            read_workbook_cells(spark, str(tmp_path), "Registros", layout=layout).count()
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("p1", T.StringType()),
                            T.StructField("p2", T.StringType()), T.StructField("n", T.IntegerType())])
     typed = {r["source_row"]: r for r in typed_sheet(cells, schema).collect()}
@@ -82,6 +84,22 @@ def test_missing_sheet_names_the_file(spark, tmp_path):
         read_workbook_cells(spark, str(tmp_path), "Nope").collect()
 
 
+@pytest.mark.parametrize("rows", ["", '<row r="2"><c r="A2"><v>1</v></c></row>', '<row r="1"><c r="A1"><v>1</v></c><c r="C1"><v>1</v></c></row>'])
+def test_missing_header_names_the_file(spark, tmp_path, monkeypatch, rows):
+    write_xlsx(tmp_path / "good.xlsx")
+    monkeypatch.setitem(globals(), "SHEET", SHEET[:SHEET.index("<row")] + rows + "</sheetData></worksheet>")
+    write_xlsx(tmp_path / "bare.xlsx")
+    with pytest.raises(Exception, match="bare.xlsx"):
+        read_workbook_cells(spark, str(tmp_path), "Registros", layout=HeaderLayout(4)).count()
+
+
+def test_only_some_workbooks_are_read_by_sheet_name(spark, tmp_path):
+    for name in ("01.012022.xlsx", "anual 2021.xlsx"):
+        write_xlsx(tmp_path / name)
+    cells = read_workbook_cells(spark, str(tmp_path), "Registros", by_name=r"^[0-9]{2}\.")
+    assert {(r.source_file, r.sheet) for r in cells.collect()} == {("01.012022.xlsx", "Registros"), ("anual 2021.xlsx", "Other")}
+
+
 def test_publish_bundle_latest_run_wins(spark, tmp_path):
     root = str(tmp_path / "bundle")
     first = publish_bundle(spark, {"a": spark.range(3), "b": spark.range(5)}, root)

@@ -100,13 +100,18 @@ def industry_enriched_fact(base_v2: DataFrame, vehicle_dim: DataFrame, site_dim:
     return joined.join(sd, joined["site_id"].eqNullSafe(sd["__sid"]), "left").drop("__sid")
 
 
-def brand_daily_counts(fact: DataFrame, working_days: DataFrame) -> DataFrame:
+def with_calendar(counts: DataFrame, working_days: DataFrame | None) -> DataFrame:
+    """Counts with the working-day columns of their day, or as they are for None."""
+    return counts if working_days is None else attach_calendar(counts, working_days, "reg_date")
+
+
+def brand_daily_counts(fact: DataFrame, working_days: DataFrame | None) -> DataFrame:
     keys = ["reg_date", "brand", "zone", "family", "financier", "financed", "line", "showroom",
             "fuel", "financing_type"]
-    return attach_calendar(count_by(fact, keys, "vehicles"), working_days, "reg_date")
+    return with_calendar(count_by(fact, keys, "vehicles"), working_days)
 
 
-def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: DataFrame,
+def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: DataFrame | None,
                         unique_right: bool = False) -> DataFrame:
     """Daily counts by brand, financier, showroom and dealer of the registry
     window, joined on the raw vehicle id (null matches null, every match
@@ -129,19 +134,19 @@ def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: Dat
     joined = spread_null_left_join(left, right, "vehicle_id", "__vid")
     weighted = joined.withColumn("__n", F.col("__nl") * F.coalesce(F.col("__nr"), F.lit(1)))
     keys = ["reg_date", "brand", "financier", "financed", "showroom", "dealer", "fuel", "financing_type"]
-    return attach_calendar(sum_by(weighted, keys, "__n", "vehicles"), working_days, "reg_date")
+    return with_calendar(sum_by(weighted, keys, "__n", "vehicles"), working_days)
 
 
-def line_daily_counts(base_v2: DataFrame, working_days: DataFrame,
+def line_daily_counts(base_v2: DataFrame, working_days: DataFrame | None,
                       brands=BRANDS_BY_LINE) -> DataFrame:
     """Vehicles of each model line each lender financed per day, for three
     brands."""
     df = base_v2.where(F.col("brand").isin(*brands))
     keys = ["reg_date", "brand", "line", "financier", "financed", "fuel", "financing_type"]
-    return attach_calendar(count_by(df, keys, "vehicles"), working_days, "reg_date")
+    return with_calendar(count_by(df, keys, "vehicles"), working_days)
 
 
-def site_daily_counts(fact: DataFrame, working_days: DataFrame, brand: str = SITE_BRAND) -> DataFrame:
+def site_daily_counts(fact: DataFrame, working_days: DataFrame | None, brand: str = SITE_BRAND) -> DataFrame:
     """Daily registrations of one brand by site, showroom, place and financier,
     with coordinates.  A missing showroom reads 'OTHER', a missing country
     'COLOMBIA'."""
@@ -151,7 +156,7 @@ def site_daily_counts(fact: DataFrame, working_days: DataFrame, brand: str = SIT
           .withColumn("fila", F.lit(1)))
     keys = ["reg_date", "line", "financier", "fila", "financed", "department", "municipality",
             "showroom", "country", "city", "longitude", "latitude", "family", "fuel", "financing_type"]
-    return attach_calendar(count_by(df, keys, "q"), working_days, "reg_date")
+    return with_calendar(count_by(df, keys, "q"), working_days)
 
 
 def registry_showroom_changes(registry: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -84,8 +84,9 @@ def copy_key(text: Column, source: Column) -> Column:
 
 def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs(doc_id, text, source)`` -> for each text with lines that are boilerplate
-    on its host, by ``row`` (a hash of ``doc_id``, host and text): the places of these
-    lines in ``removed``, from 0, and their ``boilerplate_words``.
+    on its host, by ``row`` (a hash of ``doc_id``, host and text): the place of each such
+    line in the text, from 0, its ``words``, and the copy key of the first document that
+    has it (``first_copy``), where it stays.
 
     A line is boilerplate if more than ``max_documents`` distinct documents of the
     host hold it, however many it has.  Digits and punctuation don't tell lines
@@ -99,7 +100,7 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     # Hashes are a small part of the texts: they are written, not computed twice.
     path = work_dir(spark, "line-hashes")
     (docs.where("text IS NOT NULL").select("doc_id", copy_key(F.col("text"), F.col("source")).alias("copy"), lines.alias("lines"))
-     .where(F.size("lines") > 0).write.parquet(path))
+     .write.parquet(path))
     per_doc = spark.read.parquet(path)
     # Equal texts are one document.  Those without an id come last.
     copies = per_doc.groupBy("copy").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.first("lines.line").alias("lines"))
@@ -108,23 +109,24 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
               .agg(F.count("*").alias("documents"), F.sum("n").alias("n"), F.min(order).alias("of"))
               .where(F.col("documents") > max_documents).select("line", "n", F.col("of.copy").alias("first_copy")))
     # A line may be in a third of all documents.
-    held = per_doc.select(F.xxhash64("doc_id", "copy").alias("row"), "copy", F.explode("lines").alias("s")).select(
-        "row", "copy", "s.*")
-    return (join_counted(held, shared, "line", max(1000, per_doc.count() // 1000)).where(F.col("copy") != F.col("first_copy"))
-            .groupBy("row").agg(F.collect_set(F.struct("at", "words")).alias("lines"))
-            .select("row", F.col("lines.at").alias("removed"),
-                    F.aggregate("lines.words", F.lit(0).cast("long"), lambda n, w: n + w).alias("boilerplate_words")))
+    held = per_doc.select(F.xxhash64("doc_id", "copy").alias("row"), F.explode("lines").alias("s")).select("row", "s.*")
+    return (join_counted(held, shared, "line", max(1000, per_doc.count() // 1000)).where("first_copy IS NOT NULL")
+            .groupBy("row").agg(F.collect_set(F.struct("at", "words", "first_copy")).alias("shared")))
 
 
 def judged(docs: DataFrame, min_words: int, max_removed: float, **limits) -> DataFrame:
     """Each row of ``docs`` as ``given``, with its text without boilerplate, beside the
     statistics of its whole text and the verdict."""
-    rows = docs.select(F.struct("*").alias("given"), "text", F.xxhash64("doc_id", copy_key(F.col("text"), F.col("source"))).alias("row"))
+    rows = (docs.select(F.struct("*").alias("given"), "text", copy_key(F.col("text"), F.col("source")).alias("copy"))
+            .withColumn("row", F.xxhash64("given.doc_id", "copy")))
+    extra = F.filter("shared", lambda s: s["first_copy"] != F.col("copy"))
     lost = F.coalesce("boilerplate_words", F.lit(0))
     depleted = (lost > 0) & ((F.col("n_words") - lost < min_words) | (lost > max_removed * F.col("n_words")))
     text = F.col("given.text")
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains("removed", i)), "\n")
-    return (text_statistics(rows, "given", "row").join(boilerplate_lines(docs, **limits), "row", "left")
+    return (text_statistics(rows, "given", "row", "copy").join(boilerplate_lines(docs, **limits), "row", "left")
+            .withColumn("extra", extra).withColumn("removed", F.when(F.size("extra") > 0, F.col("extra.at")))
+            .withColumn("boilerplate_words", F.aggregate("extra.words", F.lit(0).cast("long"), lambda n, w: n + w))
             .withColumn("given", F.col("given").withField("text", F.when(F.col("removed").isNull(), text).otherwise(rest)))
             .withColumn("kept", ~F.col("base_failed") & ~depleted).withColumn("boilerplate_words", lost))
 

@@ -85,8 +85,8 @@ def copy_key(text: Column, source: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """``docs(doc_id, text, source)`` -> for each text with lines that are boilerplate
     on its host, by ``row`` (a hash of ``doc_id``, host and text): the place of each such
-    line in the text, from 0, its ``words``, and the copy key of the first document that
-    has it (``first_copy``), where it stays.
+    line in the text, from 0, and the copy key of the first document that has it
+    (``first_copy``), where it stays.
 
     A line is boilerplate if more than ``max_documents`` distinct documents of the
     host hold it, however many it has.  Digits and punctuation don't tell lines
@@ -95,7 +95,7 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     normalised = lambda line: F.lower(F.trim(F.regexp_replace(line, r"[\s\d\p{Punct}]+", " ")))
     host = host_of(F.col("source"))
     line = lambda s, i: bound(normalised(s), lambda n: F.struct(
-        F.when(F.size(F.split(n, " ")) >= MIN_LINE_WORDS, F.xxhash64(host, n)).alias("line"), i.alias("at"), F.size(words_of(s)).alias("words")))
+        F.when(F.size(F.split(n, " ")) >= MIN_LINE_WORDS, F.xxhash64(host, n)).alias("line"), i.alias("at")))
     lines = F.filter(F.transform(F.split("text", "\n"), line), lambda s: s["line"].isNotNull())
     # Hashes are a small part of the texts: they are written, not computed twice.
     path = work_dir(spark, "line-hashes")
@@ -111,7 +111,7 @@ def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Da
     # A line may be in a third of all documents.
     held = per_doc.select(F.xxhash64("doc_id", "copy").alias("row"), F.explode("lines").alias("s")).select("row", "s.*")
     return (join_counted(held, shared, "line", max(1000, per_doc.count() // 1000)).where("first_copy IS NOT NULL")
-            .groupBy("row").agg(F.collect_set(F.struct("at", "words", "first_copy")).alias("shared")))
+            .groupBy("row").agg(F.collect_set(F.struct("at", "first_copy")).alias("shared")))
 
 
 def judged(docs: DataFrame, min_words: int, max_removed: float, **limits) -> DataFrame:
@@ -119,16 +119,15 @@ def judged(docs: DataFrame, min_words: int, max_removed: float, **limits) -> Dat
     statistics of its whole text and the verdict."""
     rows = (docs.select(F.struct("*").alias("given"), "text", copy_key(F.col("text"), F.col("source")).alias("copy"))
             .withColumn("row", F.xxhash64("given.doc_id", "copy")))
-    extra = F.filter("shared", lambda s: s["first_copy"] != F.col("copy"))
-    lost = F.coalesce("boilerplate_words", F.lit(0))
+    removed = F.transform(F.filter("shared", lambda s: s["first_copy"] != F.col("copy")), lambda s: s["at"])
+    rest = F.array_join(F.filter(F.split("given.text", "\n"), lambda s, i: ~F.array_contains("removed", i)), "\n")
+    lost = F.col("boilerplate_words")
     depleted = (lost > 0) & ((F.col("n_words") - lost < min_words) | (lost > max_removed * F.col("n_words")))
-    text = F.col("given.text")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda s, i: ~F.array_contains("removed", i)), "\n")
     return (text_statistics(rows, "given", "row", "copy").join(boilerplate_lines(docs, **limits), "row", "left")
-            .withColumn("extra", extra).withColumn("removed", F.when(F.size("extra") > 0, F.col("extra.at")))
-            .withColumn("boilerplate_words", F.aggregate("extra.words", F.lit(0).cast("long"), lambda n, w: n + w))
-            .withColumn("given", F.col("given").withField("text", F.when(F.col("removed").isNull(), text).otherwise(rest)))
-            .withColumn("kept", ~F.col("base_failed") & ~depleted).withColumn("boilerplate_words", lost))
+            .withColumn("removed", removed).withColumn("rest", F.when(F.size("removed") > 0, rest))
+            .withColumn("given", F.col("given").withField("text", F.coalesce("rest", "given.text")))
+            .withColumn("boilerplate_words", F.when(F.col("rest").isNull(), 0).otherwise(F.col("n_words") - F.size(words_of(F.col("rest")))))
+            .withColumn("kept", ~F.col("base_failed") & ~depleted))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_removed: float = 0.8, **limits) -> DataFrame:

@@ -235,9 +235,9 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, size: int) -> list[s
     """Up to ``size`` of the most frequent words of all texts, and what they consist of."""
     # What stands between spaces is counted, which is cheap, and split like any text.
     # Words that occur once, and texts without spaces, have no use in a lexicon.
-    words = F.filter(F.split("text", " "), lambda w: F.length(w) <= LONGEST)
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "frequent-words")
-    docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1").write.parquet(path)
+    (docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word") <= LONGEST)
+     .groupBy("word").agg(F.count("*").alias("n")).where("n > 1").write.parquet(path))
     found = most_frequent(spark.read.parquet(path), size).select("word").collect()
     discard(spark, path)
     return sorted({w for (row,) in found for w in vocabulary.words(row)}, key=str.encode)

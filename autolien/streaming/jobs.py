@@ -8,7 +8,10 @@ from pyspark.sql.types import StructType
 
 from autolien.plans import bases, market_v1
 from autolien.plans.landing import OK, landed_registrations
-from autolien.streaming.upserts import read_upserted, write_batch_updates
+from autolien.streaming.upserts import read_upserted, upsert_batch
+
+DAILY_COUNT_KEYS = ["reg_date", "brand", "financing_type"]
+AUDIT_KEYS = ["creditor_tax_id", "fc"]
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, schema: StructType,
@@ -48,30 +51,29 @@ def daily_financing_counts_stream(spark: SparkSession, source_dir: str, schema:
     whenever it arrives.  Every micro-batch upserts the changed counts."""
     rows = bases.financed_registrations_v2(read_arrivals(spark, source_dir, schema, max_files_per_trigger), names)
     counts = (rows.where(F.col("reg_date").isNotNull())
-              .groupBy("reg_date", "brand", "financing_type").agg(F.count(F.lit(1)).alias("vehicles")))
+              .groupBy(*DAILY_COUNT_KEYS).agg(F.count(F.lit(1)).alias("vehicles")))
     q = (counts.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, batch_id, out_path))
+         .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out_path, DAILY_COUNT_KEYS))
          .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def read_daily_financing_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_upserted(spark, out_path, ["reg_date", "brand", "financing_type"])
+    return read_upserted(spark, out_path, DAILY_COUNT_KEYS).drop("batch_id")
 
 
 def _alert_new_ids(batch: DataFrame, batch_id: int, out_path: str) -> None:
-    """Write the batch's updated counts, then the ids seen for the first time:
-    ids of this batch absent from every earlier batch's updates."""
+    """Update the audit, then write the ids that it didn't hold before this batch."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    write_batch_updates(batch, batch_id, f"{out_path}/counts")
-    ids = batch.select("creditor_tax_id").distinct()
-    earlier = (spark.read.parquet(f"{out_path}/counts/updates")
-               .where(F.col("batch_id") < batch_id).select(F.col("creditor_tax_id").alias("__seen")).distinct())
-    new = ids.join(earlier, ids["creditor_tax_id"].eqNullSafe(earlier["__seen"]), "left_anti")
+    upsert_batch(batch, batch_id, f"{out_path}/counts", AUDIT_KEYS)
+    new = (read_upserted(spark, f"{out_path}/counts", AUDIT_KEYS).where(F.col("batch_id") == batch_id)
+           .select("creditor_tax_id").distinct())
+    earlier = read_upserted(spark, f"{out_path}/counts", AUDIT_KEYS, before=batch_id)
+    if earlier is not None:
+        seen = earlier.select(F.col("creditor_tax_id").alias("__seen")).distinct()
+        new = new.join(seen, F.col("creditor_tax_id").eqNullSafe(F.col("__seen")), "left_anti")
     (new.withColumn("first_batch", F.lit(batch_id)).write.mode("overwrite")
      .parquet(f"{out_path}/alerts/batch_id={batch_id}"))
-    batch.unpersist()
 
 
 def unmapped_creditor_alerts_stream(spark: SparkSession, source_dir: str, schema: StructType, names: DataFrame,
@@ -81,7 +83,7 @@ def unmapped_creditor_alerts_stream(spark: SparkSession, source_dir: str, schema
     creditor id once, in the batch that first sees it."""
     rows = bases.financed_registrations_v1(read_arrivals(spark, source_dir, schema, max_files_per_trigger), names)
     counts = (rows.where(F.col("creditor_name").isNull())
-              .groupBy("creditor_tax_id", "fc").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy(*AUDIT_KEYS).agg(F.count(F.lit(1)).alias("n")))
     q = (counts.writeStream.outputMode("update")
          .foreachBatch(lambda df, batch_id: _alert_new_ids(df, batch_id, out_path))
          .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start())
@@ -89,7 +91,7 @@ def unmapped_creditor_alerts_stream(spark: SparkSession, source_dir: str, schema
 
 
 def read_unmapped_creditor_audit(spark: SparkSession, out_path: str) -> DataFrame:
-    cur = read_upserted(spark, f"{out_path}/counts", ["creditor_tax_id", "fc"])
+    cur = read_upserted(spark, f"{out_path}/counts", AUDIT_KEYS)
     return cur.select("creditor_tax_id", F.lit(None).cast("string").alias("creditor_name"), "fc", "n")
 
 
@@ -108,7 +110,7 @@ def vehicle_first_financier_stream(spark: SparkSession, source_dir: str, schema:
     payload = F.struct("creditor_name", "pledge1", "family", "fc", "financier")
     first = rows.groupBy("vehicle_id").agg(F.min_by(payload, order).alias("first"))
     q = (first.writeStream.outputMode("update")
-         .foreachBatch(lambda df, batch_id: write_batch_updates(df, batch_id, out_path))
+         .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out_path, ["vehicle_id"]))
          .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start())
     q.awaitTermination()
 

@@ -438,3 +438,27 @@ def dashboard_sorted_export(spark, root, out_root: str | None = None, year: int
     """Write the four daily tables as sorted CSV files; return each row's place."""
     from autolien.plans.publish import export_sorted_dashboard
     return export_sorted_dashboard(spark, root, out_root or _published_root(spark, "sorted_dashboard"), year, as_of)
+
+
+def vehicle_showroom_history(spark, root, out_root: str | None = None):
+    """Write the showroom periods of all vehicles; return each registration with the
+    showroom valid on its day."""
+    from autolien.plans import showroom_history as history
+    t = _t(spark, root)
+    periods = _written(spark, history.showroom_periods(t.registry, dashboard.showroom_alias_map(t.showroom_alias)),
+                       "showroom_periods", out_root)
+    return history.registrations_with_showroom(t.registrations, periods)
+
+
+def tax_id_typing_errors(spark, root):
+    from autolien.plans.typing_errors import tax_id_typing_errors as find
+    t = _t(spark, root)
+    return find(t.registrations, t.creditor_map)
+
+
+def daily_count_breaks(spark, root):
+    from autolien.plans.count_breaks import daily_count_breaks as find
+    from autolien.session import checkpoint_root
+    checkpoint_root(spark)
+    t = _t(spark, root)
+    return find(_base_v2(t), t.working_days)

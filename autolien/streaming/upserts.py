@@ -58,6 +58,11 @@ def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The latest batch in the table; -1 before the first."""
+    return _version(spark, path)[0]
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
     """Insert the rows of a batch, which has one row per key (nulls are a key), or let
     them replace the earlier rows of their keys."""

@@ -99,12 +99,16 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     tops = placed.select("part", "doc_id").groupBy("part").agg(F.max("doc_id")).orderBy("part").collect()
     after = {p: tops[i - 1][1] for i, (p, _) in enumerate(tops)}  # before the first stands the last
     own = F.struct(*columns)
-    border = (docs.where(F.col("doc_id").isin([i for i in after.values() if i is not None]))
+    at_border = F.col("doc_id").isin([i for i in after.values() if i is not None])
+    if None in after.values():  # a range that only documents without an id fill
+        at_border = F.coalesce(at_border, F.lit(True))
+    border = (docs.where(at_border)
               .groupBy(F.col("doc_id").alias("border_id")).agg(F.min(own).alias("border")))
-    following = spark.createDataFrame([(p, i) for p, i in after.items()] or [(0, None)], "part int, border_id long")
+    following = spark.createDataFrame([(p, i) for p, i in after.items()] or [(0, None)], "part int, next_id long")
+    following = following.join(border, F.col("next_id").eqNullSafe(F.col("border_id")), "left").select("part", "border")
     order = Window.partitionBy("part").orderBy(F.desc_nulls_last("doc_id"), *columns)
     return (placed.withColumn("next", F.lead(own).over(order))
-            .join(F.broadcast(following.join(border, "border_id", "left").select("part", "border")), "part", "left")
+            .join(F.broadcast(following), "part", "left")
             .select(*docs.columns, F.coalesce("next", "border").alias("next")))
 
 

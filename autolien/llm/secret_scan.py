@@ -25,12 +25,17 @@ HEX = r"[0-9a-f]{16,}"
 #: '=' parts a name from its value, save as padding at the end.
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 WINDOW = 20
+#: Letters of which at most four are vowels, as in most random keys of letters and
+#: hardly any name or word.
+FEW_VOWELS = r"(?i)^[b-df-hj-np-tv-xz]*(?:[aeiouy][b-df-hj-np-tv-xz]*){0,4}$"
 #: Least entropy, in bits a character, of a window of a secret, by the characters
-#: that it holds; the first class that matches holds.  Words without digits and
+#: that it holds; the first class that matches holds.  Other words without digits and
 #: numbers are none.
-CLASSES = [(r"^[^0-9]+$", 99.0), (r"^[0-9/_+=-]+$", 99.0), (r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Za-z]+$", 3.6), (r"", 3.7)]
-#: Harmless parts between slashes: placeholders, and ids in UUID form.
-HARMLESS = (r"(?i)(?<![^/])(?:[^/]*(?:example|sample|placeholder|xxxx)[^/]*|"
+CLASSES = [(FEW_VOWELS, 3.7), (r"^[^0-9]+$", 99.0), (r"^[0-9/_+=-]+$", 99.0), (r"^[0-9a-fA-F]+$", 2.9), (r"^[0-9A-Za-z]+$", 3.6), (r"", 3.7)]
+#: What a string must hold to be looked into: a digit, or letters enough for a window.
+WORTH = r"[0-9]|[A-Za-z]{20}"
+#: Harmless parts between slashes: placeholders, alphabets, and ids in UUID form.
+HARMLESS = (r"(?i)(?<![^/])(?:[^/]*(?:example|sample|placeholder|xxxx|abcdefgh)[^/]*|"
             r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![^/])")
 KINDS = ["assign", "access", "hex", "entropy"]
 BLOCK = 256
@@ -113,8 +118,8 @@ def has_random_window(value: Column) -> Column:
 
 
 def looks_random(value: Column) -> Column:
-    rest = lambda v: F.when((F.length(v) < WINDOW) | ~F.regexp_like(v, F.lit("[0-9]")), False).otherwise(has_random_window(v))
-    return F.when(~F.regexp_like(value, F.lit("[0-9]")), False).otherwise(
+    rest = lambda v: F.when((F.length(v) < WINDOW) | ~F.regexp_like(v, F.lit(WORTH)), False).otherwise(has_random_window(v))
+    return F.when(~F.regexp_like(value, F.lit(WORTH)), False).otherwise(
         bound(F.regexp_replace(value, HARMLESS, ""), rest))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from autolien.functions import date_from_parts, flag_is, month_start, strip_ascii_whitespace
+from autolien.session import keep_state_on_disk
 from autolien.streaming.upserts import last_batch, read_upserted, upsert_batch
 
 DAYS_TO_CONFIRM = 30
@@ -31,6 +32,7 @@ def watch_pledges(registrations: DataFrame, registry: DataFrame, out_path: str,
     vehicles = (pledges.unionByName(listed)
                 .where((F.col("vehicle_id") != "") & F.coalesce("pledge_date", "listed_from").isNotNull())
                 .groupBy("vehicle_id").agg(F.min("pledge_date").alias("pledge_date"), F.min("listed_from").alias("listed_from")))
+    keep_state_on_disk(vehicles.sparkSession)
     (vehicles.writeStream.outputMode("update")
      .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, f"{out_path}/vehicles", KEY))
      .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start().awaitTermination())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from autolien.functions import date_from_parts, file_report_date, parse_tax_id
+from autolien.sources.sinks import partitions_unsorted
 
 LANDED_KEY_COLUMNS = ["source_file", "source_row", "vehicle_id", "file_date", "reg_date",
                       "creditor_tax_id", "lessor_tax_id", "row_status"]
@@ -47,7 +48,8 @@ def write_landed(landed: DataFrame, landed_path: str, quarantine_path: str) -> N
     output, so a rerun after a stop gives the same tables.  The quarantine is
     read from the written landed table (the status column is a partition-free
     filter there), so the sheets are parsed once."""
-    landed.write.mode("overwrite").partitionBy("file_month").parquet(landed_path)
-    written = landed.sparkSession.read.parquet(landed_path)
-    (written.where(F.col("row_status") != OK)
-     .write.mode("overwrite").partitionBy("file_month").parquet(quarantine_path))
+    spark = landed.sparkSession
+    with partitions_unsorted(spark):
+        landed.write.mode("overwrite").partitionBy("file_month").parquet(landed_path)
+        (spark.read.parquet(landed_path).where(F.col("row_status") != OK)
+         .write.mode("overwrite").partitionBy("file_month").parquet(quarantine_path))

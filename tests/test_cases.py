@@ -3,9 +3,10 @@ registry window, on small made-up sheets."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from autolien.plans import bases, dashboard, market_v1
+from autolien.plans import bases, dashboard, jobs, market_v1
 from autolien.plans.lenders import lender_name_map
 
 REG_DDL = ("vehicle_id string, reg_year int, reg_month int, reg_day int, brand string, line string, "

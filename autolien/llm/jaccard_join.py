@@ -164,10 +164,11 @@ def links(sizes: np.ndarray, bitmaps: list[np.ndarray], sets: list[np.ndarray] |
     return found
 
 
-def linked(blocks: DataFrame, exact: bool) -> DataFrame:
+def linked(blocks: DataFrame, members: DataFrame, exact: bool) -> DataFrame:
     """``blocks(block, set_id, payload)`` -> ``(node, hub)``, pairs of sets of a block
     that connect those that are similar.  The payload is a bitmap with the size
-    before it or, if ``exact``, the shingles.
+    before it or, if ``exact``, the shingles.  ``members`` has the same rows without it,
+    from a written table, so that counting them doesn't make the payloads.
 
     A block of more than ``CELL`` sets is split into cells that share landmarks.
     Cells are compared with each other only if the links that these give leave the
@@ -189,7 +190,7 @@ def linked(blocks: DataFrame, exact: bool) -> DataFrame:
         return cells.groupBy("block", *keys).applyInArrow(search, "node long, hub long")
 
     path = work_dir(spark, "blocks")
-    sizes = blocks.groupBy("block").agg(F.count("*").alias("n"), F.min("set_id").alias("low"))
+    sizes = members.groupBy("block").agg(F.count("*").alias("n"), F.min("set_id").alias("low"))
     large = sizes.where(F.col("n") > CELL).select("block", F.ceil(F.col("n") / CELL).cast("int").alias("cells"))
     large.write.parquet(path)
     large = spark.read.parquet(path)
@@ -269,9 +270,11 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     met = known.select("set_id", "first").dropDuplicates(["set_id"]).select(F.explode("first").alias("block"), "set_id").repartition("block")
     blocks = (met.groupBy("block").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
               .where("n > 1").groupBy("n", "members").agg(F.min("block").alias("block")).select("block"))
-    members = met.join(blocks, "block").join(known.select("set_id", "payload").dropDuplicates(["set_id"]), "set_id")
-    path = work_dir(spark, "possible-links")
-    linked(members, exact=False).write.parquet(path)
+    met_path, path = work_dir(spark, "block-members"), work_dir(spark, "possible-links")
+    met.join(blocks, "block").write.parquet(met_path)
+    members = spark.read.parquet(met_path)
+    linked(members.join(known.select("set_id", "payload").dropDuplicates(["set_id"]), "set_id"), members, exact=False).write.parquet(path)
+    discard(spark, met_path)
     possible = components(spark.read.parquet(path))
 
     # One document stands for each set that may have a partner.  Its id may be missing
@@ -279,6 +282,9 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     lowest_id = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "copy"))
     one = (known.groupBy("set_id").agg(lowest_id.alias("of")).select("set_id", F.col("of.doc_id").alias("id"), F.col("of.copy").alias("of_copy"))
            .join(possible.withColumnRenamed("node", "set_id"), "set_id"))
+    one_path = work_dir(spark, "sets-to-compare")
+    one.write.parquet(one_path)
+    one = spark.read.parquet(one_path)
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -289,7 +295,8 @@ def similar_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     texts = hashed.join(one, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of_copy")))
     full = by_batch(texts, ["component", "set_id", "text"], "block long, set_id long, payload binary", whole)
     path = work_dir(spark, "links")
-    linked(full.dropDuplicates(["set_id"]), exact=True).write.parquet(path)
+    linked(full.dropDuplicates(["set_id"]), one.select(F.col("component").alias("block"), "set_id"), exact=True).write.parquet(path)
+    discard(spark, one_path)
     return sets, components(spark.read.parquet(path)).withColumnRenamed("node", "set_id")
 
 

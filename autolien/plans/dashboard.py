@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from autolien.functions import strip_ascii_whitespace
 from autolien.operators.counts import count_by, sum_by
 from autolien.operators.dedup import keep_first
-from autolien.operators.joins import (attach_calendar, bounded_broadcast, sample_hot_keys,
+from autolien.operators.joins import (NULL_KEY_SPREAD, attach_calendar, bounded_broadcast, sample_hot_keys,
                                      spread_null_left_join)
 
 BRANDS_BY_LINE = ("KIA", "NISSAN", "RENAULT")
@@ -119,22 +119,42 @@ def dealer_daily_counts(base_v2: DataFrame, window: DataFrame, working_days: Dat
 
     Both sides are first counted per vehicle id and their own keys, and the
     join multiplies the counts: a vehicle id shared by many rows on both sides
-    (null ids above all) then costs one row per distinct key pair instead of
-    one per row pair.  With ``unique_right`` the window keeps one row per
-    vehicle id (the first by extract file and row), so no vehicle is
-    counted more than once.
+    then costs one row per distinct key pair instead of one per row pair.  With
+    ``unique_right`` the window keeps one row per vehicle id (the first by
+    extract file and row), so no vehicle is counted more than once.
+
+    Rows without an id match all window rows without one.  The counts that this
+    gives grow with both sides, so they are made last and neither shuffled nor
+    grouped: each combination of a left group and a showroom with its dealer
+    occurs once.
     """
     if unique_right:
         window = keep_first(window, ["vehicle_id"], ["extract_file", "source_row"], ["showroom", "dealer"])
     left_keys = ["reg_date", "brand", "financier", "financed", "fuel", "financing_type"]
-    left = count_by(base_v2, ["vehicle_id", *left_keys], "__nl")
-    right = count_by(window.select(F.col("vehicle_id").alias("__vid"), "showroom", "dealer"),
-                     ["__vid", "showroom", "dealer"], "__nr")
-    # The right side's null-id rows are one per (showroom, dealer) pair.
-    joined = spread_null_left_join(left, right, "vehicle_id", "__vid")
-    weighted = joined.withColumn("__n", F.col("__nl") * F.coalesce(F.col("__nr"), F.lit(1)))
-    keys = ["reg_date", "brand", "financier", "financed", "showroom", "dealer", "fuel", "financing_type"]
-    return with_calendar(sum_by(weighted, keys, "__n", "vehicles"), working_days)
+    place = ["showroom", "dealer"]
+    missing = F.col("vehicle_id").isNull()
+    left = count_by(base_v2.where(~missing), ["vehicle_id", *left_keys], "__nl")
+    right = count_by(window.where(~missing), ["vehicle_id", *place], "__nr")
+    weighted = left.join(right, "vehicle_id", "left").withColumn("__n", F.col("__nl") * F.coalesce("__nr", F.lit(1)))
+    known = (sum_by(weighted, [*left_keys, *place], "__n", "vehicles")
+             .withColumn("__group", F.struct(*left_keys)).withColumn("__place", F.struct(*place)))
+
+    # The places of window rows without an id, numbered; without such rows, one that is null.
+    listed = count_by(window.where(missing), place, "__nr").agg(F.sort_array(F.collect_list(F.struct(*place, "__nr"))).alias("__all"))
+    places = (listed.select(F.posexplode_outer("__all").alias("__at", "__of"))
+              .select(F.coalesce("__at", F.lit(0)).alias("__at"), F.struct("__of.showroom", "__of.dealer").alias("__place"),
+                      F.coalesce("__of.__nr", F.lit(1)).alias("__nr")))
+    groups = count_by(base_v2.where(missing), left_keys, "__nl").select(F.struct(*left_keys).alias("__group"), "__nl")
+    both = known.join(groups, "__group", "left").join(F.broadcast(places), "__place", "left")
+    counted = both.select(*left_keys, *place, (F.col("vehicles") + F.coalesce(F.col("__nl") * F.col("__nr"), F.lit(0))).alias("vehicles"))
+    taken = both.where("__nl IS NOT NULL AND __at IS NOT NULL").groupBy("__group").agg(F.collect_list("__at").alias("__taken"))
+    free = F.array_except(F.sequence(F.lit(0), F.greatest("__size", F.lit(1)) - 1), F.coalesce("__taken", F.array().cast("array<int>")))
+    others = (groups.join(taken, "__group", "left").repartition(NULL_KEY_SPREAD, "__group")
+              .crossJoin(F.broadcast(listed.select(F.size("__all").alias("__size"))))
+              .select("__group", "__nl", F.explode(free).alias("__at")).join(F.broadcast(places), "__at")
+              .select("__group.*", "__place.*", (F.col("__nl") * F.col("__nr")).alias("vehicles")))
+    keys = ["reg_date", "brand", "financier", "financed", *place, "fuel", "financing_type"]
+    return with_calendar(counted.unionByName(others).select(*keys, "vehicles"), working_days)
 
 
 def line_daily_counts(base_v2: DataFrame, working_days: DataFrame | None,

@@ -55,3 +55,20 @@ def test_month_filters_reach_scan(spark, sf001, capsys, name, pushed):
 def test_heavy_hitters_run_no_python(spark, sf001, capsys):
     text = plan(jobs.approx_lender_heavy_hitters(spark, sf001), capsys)
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_dealer_counts_of_missing_ids_are_not_grouped_again(spark, capsys):
+    from autolien.plans.dashboard import dealer_daily_counts
+    base = spark.createDataFrame(
+        [(None, "A"), (None, "A"), (None, "B"), ("1", "A"), ("2", "C")], "vehicle_id string, brand string").selectExpr(
+        "vehicle_id", "DATE'2022-05-02' AS reg_date", "brand", "'X' AS financier", "'SI' AS financed", "'G' AS fuel", "'T' AS financing_type")
+    window = spark.createDataFrame([(None, "S", "D", "e", 1), (None, None, "D", "e", 2), (None, None, "D", "e", 3), ("1", "S", "D", "e", 4)],
+                                   "vehicle_id string, showroom string, dealer string, extract_file string, source_row int")
+    places = lambda df: {(r.brand, r.showroom, r.dealer): r.vehicles for r in df.collect()}
+    counts = dealer_daily_counts(base, window, None)
+    assert places(counts) == {("A", "S", "D"): 3, ("A", None, "D"): 4, ("B", "S", "D"): 1, ("B", None, "D"): 2, ("C", None, None): 1}
+    assert places(dealer_daily_counts(base, window.where("vehicle_id = '1'"), None)) == {
+        ("A", "S", "D"): 1, ("A", None, None): 2, ("B", None, None): 1, ("C", None, None): 1}
+    # Every missing id matches every other, so these rows are too many to shuffle.
+    above, union, _ = plan(counts, capsys).partition("Union")
+    assert union and "Aggregate" not in above and "Exchange" not in above

@@ -32,9 +32,10 @@ def watch_pledges(registrations: DataFrame, registry: DataFrame, out_path: str,
     vehicles = (pledges.unionByName(listed)
                 .where((F.col("vehicle_id") != "") & F.coalesce("pledge_date", "listed_from").isNotNull())
                 .groupBy("vehicle_id").agg(F.min("pledge_date").alias("pledge_date"), F.min("listed_from").alias("listed_from")))
-    keep_state_on_disk(vehicles.sparkSession)
+    spark = vehicles.sparkSession
+    keep_state_on_disk(spark)
     (vehicles.writeStream.outputMode("update")
-     .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, f"{out_path}/vehicles", KEY))
+     .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, f"{out_path}/vehicles", KEY, spark))
      .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start().awaitTermination())
 
 

@@ -63,10 +63,13 @@ def last_batch(spark: SparkSession, path: str) -> int:
     return _version(spark, path)[0]
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str]) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str], spark: SparkSession | None = None) -> None:
     """Insert the rows of a batch, which has one row per key (nulls are a key), or let
-    them replace the earlier rows of their keys."""
-    spark = batch.sparkSession
+    them replace the earlier rows of their keys.
+
+    A stream's own session can't fit the number of tasks to the data, so a small table
+    takes as many as a large one there.  With ``spark``, layers are merged in that session."""
+    spark = spark or batch.sparkSession
     last, layers = _version(spark, path)
     if last >= batch_id:
         return

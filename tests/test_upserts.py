@@ -4,6 +4,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from autolien.streaming import upserts
 from autolien.streaming.upserts import read_upserted, upsert_batch
 
@@ -42,3 +44,15 @@ def test_a_stop_before_the_version_is_published_leaves_the_table(spark, tmp_path
     assert rows(read_upserted(spark, path, ["k"])) == [("a", 1), ("b", 2)]
     upsert_batch(batch, 1, path, ["k"])
     assert rows(read_upserted(spark, path, ["k"])) == [("a", 1), ("b", 3), ("c", 4)]
+
+
+def test_layers_of_a_stream_merge_in_few_tasks(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for _ in range(2):
+        spark.range(100).select(F.col("id").cast("string").alias("k")).coalesce(1).write.mode("append").parquet(source)
+    counts = spark.readStream.schema("k string").option("maxFilesPerTrigger", 1).parquet(source).groupBy("k").count()
+    (counts.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, out, ["k"], spark))
+     .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    found = read_upserted(spark, out, ["k"])
+    assert {(r["k"], r["count"]) for r in found.collect()} == {(str(i), 2) for i in range(100)}
+    assert len(found.inputFiles()) == 1

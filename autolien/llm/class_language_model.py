@@ -9,8 +9,8 @@ unknown word, as likely as all words that occur once are together.
 
 Words are known by a 64-bit hash.  The classes and counts of all words stay in a table.
 Only the most frequent ones, up to a fixed number, are sent to the tasks; the others of
-a text are joined with the table.  As a neighbour, such a word is of one class with all
-others like it.
+a text are joined with the table, and so are their neighbours when these aren't frequent
+either.  So each word has its own class also as a neighbour.
 """
 
 from __future__ import annotations
@@ -162,9 +162,9 @@ class ClassModel:
     distinct: int
     keys: np.ndarray  # hashes of the frequent words and the end, sorted
     known: np.ndarray  # their counts
-    classes: np.ndarray  # their classes; the last entry is that of words that aren't among them
+    classes: np.ndarray  # their classes; the last entry, CLASSES, marks words that aren't among them
     emission: np.ndarray
-    transition: np.ndarray  # log10, by class before and class
+    transition: np.ndarray  # log10, by class before and class; CLASSES is that of unknown words
     unknown: float  # log10 of the probability of an unknown word
 
 
@@ -192,6 +192,58 @@ def pair_table(docs: DataFrame, keys: np.ndarray, number: np.ndarray, size: int)
     return pairs.reshape(size, size)
 
 
+def rare_words(docs: DataFrame, keys: np.ndarray, classes: np.ndarray) -> DataFrame:
+    """``(key, before, after)`` of each word that isn't among ``keys``, with the classes
+    beside it; CLASSES stands for a neighbour that isn't there either."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in hashed_words(batch.column("text")):
+                words = with_ends(part)
+                at, own = numbers(keys, classes, words)
+                rare = np.flatnonzero(at < 0)  # never the last, which is an end
+                before = np.concatenate([[CLASSES + 1], own[:-1]])
+                yield pa.RecordBatch.from_arrays([pa.array(words[rare].view(np.int64)), pa.array(before[rare].astype(np.int32)),
+                                                  pa.array(own[rare + 1].astype(np.int32))], ["key", "before", "after"])
+
+    return by_batch(docs, ["text"], "key long, before int, after int", rows)
+
+
+def rare_steps(docs: DataFrame, keys: np.ndarray, words: DataFrame) -> DataFrame:
+    """``(doc_id, before, class)``: the classes of each two words in a row of which neither
+    is among ``keys``."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in hashed_words(batch.column("text")):
+                found = with_ends(part)
+                rare = keys[np.minimum(np.searchsorted(keys, found), len(keys) - 1)] != found
+                first = np.flatnonzero(rare[:-1] & rare[1:])
+                doc = np.searchsorted(part.first[1:] + np.arange(part.rows), first)
+                ids = batch.column("doc_id").slice(part.at, part.rows).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(doc)), pa.array(found[first].view(np.int64)),
+                                                  pa.array(found[first + 1].view(np.int64))], ["doc_id", "key", "next"])
+
+    of = lambda key, name: words.select(F.col("key").alias(key), F.col("class").alias(name))
+    own = lambda name: F.coalesce(name, F.lit(CLASSES)).alias(name)
+    return (by_batch(docs, ["doc_id", "text"], "doc_id long, key long, next long", rows)
+            .join(of("key", "before"), "key", "left").join(of("next", "class"), "next", "left").select("doc_id", own("before"), own("class")))
+
+
+def class_steps(docs: DataFrame, keys: np.ndarray, classes: np.ndarray, words: DataFrame) -> np.ndarray:
+    """How often each class stands before each, with the classes of all ``words``."""
+    joint = pair_table(docs, keys, classes, CLASSES + 2)
+    if not joint[CLASSES].any():
+        return joint  # all words are frequent
+    joint[CLASSES] = joint[:, CLASSES] = 0
+    # At most a row for each three classes, and for each two.
+    near = rare_words(docs, keys, classes).join(words.select("key", "class"), "key").groupBy("before", "class", "after").count().toPandas()
+    for before, after in (("before", "class"), ("class", "after")):
+        known = near[(near[before] != CLASSES) & (near[after] != CLASSES)]
+        np.add.at(joint, (known[before].to_numpy(), known[after].to_numpy()), known["count"].to_numpy())
+    steps = rare_steps(docs.select(F.lit(0).alias("doc_id"), "text"), keys, words).groupBy("before", "class").count().toPandas()
+    np.add.at(joint, (steps["before"].to_numpy(), steps["class"].to_numpy()), steps["count"].to_numpy())
+    return joint
+
+
 def train_class_model(docs: DataFrame) -> ClassModel:
     """Learn from every text of ``docs(text)``."""
     spark = docs.sparkSession
@@ -224,15 +276,16 @@ def train_class_model(docs: DataFrame) -> ClassModel:
     order = np.argsort(keys)
     known = np.append(top["n"].to_numpy(np.int64), total.get(CLASSES + 1, 0))[order]
     classes = np.append(np.append(top["class"].to_numpy(np.int32), CLASSES + 1)[order], CLASSES).astype(np.int32)
-    joint = pair_table(docs, keys[order], classes, CLASSES + 2) + SMOOTHING
-    # No word is of an empty class, nor of the one that words form as neighbours when they aren't frequent.
-    joint[:, sizes == 0] = 0
+    joint = class_steps(docs, keys[order], classes, words) + SMOOTHING
+    joint[:, sizes == 0] = 0  # no word is of an empty class
+    joint[CLASSES] = joint.sum(0) - joint[CLASSES]  # after an unknown word, a class is as likely as anywhere
     emission = np.log10(np.maximum(known, 1) / np.maximum(sizes[classes[:-1]], 1))
     unknown = (once + 1) / (tokens + 2)
+    transition = np.log10(np.maximum(joint / np.maximum(joint.sum(1, keepdims=True), 1e-9), 1e-300)) + np.log10(1 - unknown)
+    transition[:, CLASSES] = np.log10(unknown)
     table = words.join(F.broadcast(spark.createDataFrame([(c, float(max(n, 1))) for c, n in enumerate(sizes)], "class int, size double")), "class")
     return ClassModel(table.select("key", "n", "class", F.log10(F.col("n") / F.col("size")).alias("emission")), int(tokens), int(distinct),
-                      keys[order], known, classes, emission,
-                      np.log10(np.maximum(joint / np.maximum(joint.sum(1, keepdims=True), 1e-9), 1e-300)) + np.log10(1 - unknown), float(np.log10(unknown)))
+                      keys[order], known, classes, emission, transition, float(np.log10(unknown)))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -254,10 +307,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                 at, own = numbers(keys, classes, words)
                 before = np.concatenate([[CLASSES + 1], own[:-1]])
                 count = np.where(at >= 0, known[at], 0)
-                log = np.where(at >= 0, transition[before, own] + emission[at], 0)
+                # A step from or to a word that isn't frequent is added once its class is known.
+                log = np.where(at >= 0, np.where(before == CLASSES, 0, transition[before, own]) + emission[at], 0)
                 total = lambda x: np.bincount(doc, x, part.rows)
                 rare = np.flatnonzero(at < 0)
-                found, times = np.unique(np.stack([doc[rare].astype(np.uint64), words[rare], before[rare].astype(np.uint64)], 1), axis=0,
+                beside = before[rare] * (CLASSES + 2) + own[rare + 1]
+                found, times = np.unique(np.stack([doc[rare].astype(np.uint64), words[rare], beside.astype(np.uint64)], 1), axis=0,
                                          return_counts=True) if len(rare) else (np.empty((0, 3), np.uint64), np.empty(0, np.int64))
                 ids = batch.column("doc_id").slice(part.at, part.rows).cast(pa.int64())
                 zeros = np.zeros(len(found))
@@ -272,18 +327,26 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
                     pa.array(np.concatenate([total(count > 0).astype(np.int64), zeros.astype(np.int64)])),
                     pa.array(np.concatenate([total(np.where(at >= 0, np.log10(count + 1.0), 0)), zeros])),
                     pa.array(np.concatenate([total(log), zeros]))],
-                    ["doc_id", "key", "before", "times", "tokens", "known", "base", "log"])
+                    ["doc_id", "key", "beside", "times", "tokens", "known", "base", "log"])
 
-    found = by_batch(docs, ["doc_id", "text"], "doc_id long, key long, before int, times long, tokens long, known long, base double, log double",
+    found = by_batch(docs, ["doc_id", "text"], "doc_id long, key long, beside int, times long, tokens long, known long, base double, log double",
                      rows)
-    steps = F.broadcast(spark.createDataFrame([(b, c, float(x)) for b, row in enumerate(transition) for c, x in enumerate(row)],
-                                              "before int, class int, step double"))
+    steps = F.broadcast(spark.createDataFrame([(c, transition[:, c].tolist(), transition[c].tolist()) for c in range(CLASSES + 2)],
+                                              "class int, into array<double>, onward array<double>"))
     times, n = F.col("times"), F.when(F.col("times") > 0, F.col("n"))
+    before, after = F.floor(F.col("beside") / (CLASSES + 2)).cast("int"), F.col("beside") % (CLASSES + 2)
+    step = lambda beside, of: F.when(beside == CLASSES, 0.0).otherwise(F.get(of, beside))
     per_token = float(np.log10(model.tokens + model.distinct + 1))
-    return (found.join(model.words, "key", "left").join(steps, ["before", "class"], "left").groupBy("doc_id")
-            .agg(F.sum("tokens").alias("n_tokens"), F.sum(F.col("known") + F.when(n > 0, times).otherwise(0)).alias("n_known"),
-                 F.sum(F.col("base") + times * F.log10(F.coalesce(n, F.lit(0)) + 1.0)).alias("base"),
-                 F.sum(F.col("log") + times * F.coalesce(F.col("step") + F.col("emission"), F.lit(model.unknown))).alias("score"))
+    parts = (found.join(model.words, "key", "left").withColumn("class", F.coalesce("class", F.lit(CLASSES))).join(steps, "class")
+             .select("doc_id", "tokens", (F.col("known") + F.when(n > 0, times).otherwise(0)).alias("known"),
+                     (F.col("base") + times * F.log10(F.coalesce(n, F.lit(0)) + 1.0)).alias("base"),
+                     (F.col("log") + times * (F.coalesce("emission", F.lit(0.0)) + step(before, "into") + step(after, "onward"))).alias("log")))
+    between = rare_steps(docs, keys, model.words).join(steps.withColumnRenamed("class", "before"), "before")
+    none = F.lit(0).cast("long")
+    parts = parts.unionByName(between.select("doc_id", none.alias("tokens"), none.alias("known"), F.lit(0.0).alias("base"),
+                                             F.get("onward", "class").alias("log")))
+    return (parts.groupBy("doc_id")
+            .agg(F.sum("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base"), F.sum("log").alias("score"))
             .select("doc_id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
                     (F.col("base") - F.col("n_tokens") * per_token).alias("base_score"), "score",
                     F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))

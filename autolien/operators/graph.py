@@ -60,12 +60,22 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def bipartite_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes(node)``, ``edges(node, hub)``, both text -> ``(node, component)`` where
-    the component is the smallest node (binary order) reachable through hubs.  Nodes
-    without a hub are their own component."""
-    # Nodes sort before hubs, so the smallest of a component is a node.
-    tagged = edges.select(F.concat(F.lit("a"), "node").alias("node"), F.concat(F.lit("b"), "hub").alias("hub"))
-    found = (components(tagged).where(F.col("node").startswith("a"))
-             .select(F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("component")))
-    return (nodes.select("node").distinct().join(found, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    """``nodes(node)``, ``edges(node, hub)``, both text -> ``(node, component, size)`` where
+    the component is the smallest node (binary order) reachable through hubs and the size
+    its number of nodes.  Nodes without a hub are their own component.
+
+    A hub ties its nodes to the smallest of them.  One that has a single node ties
+    nothing, so its edges are neither searched nor written."""
+    spark = edges.sparkSession
+    path = work_dir(spark, "shared-hubs")
+    (edges.where("node IS NOT NULL AND hub IS NOT NULL").groupBy("hub")
+     .agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+     .where("low <> high").drop("high").write.parquet(path))
+    shared = spark.read.parquet(path)
+    total = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tied = join_counted(edges, shared, "hub", max(FEW, total // SHARE)).where("low IS NOT NULL")
+    found = components(tied.select("node", F.col("low").alias("hub")))
+    sizes = found.groupBy("component").agg(F.count("*").alias("size"))
+    discard(spark, path)
+    return (nodes.select("node").distinct().join(found.join(sizes, "component"), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")))

@@ -193,9 +193,5 @@ def vehicle_identity_clusters(registrations: DataFrame, registry: DataFrame) ->
     rows = (registrations.select("vehicle_id", "vin").unionByName(registry.select("vehicle_id", "vin"))
             .where(F.col("vehicle_id").isNotNull())
             .select(strip_ascii_whitespace("vehicle_id").alias("node"), F.upper(F.trim("vin")).alias("hub")))
-    nodes = rows.select("node").distinct()
-    edges = rows.where(F.col("hub").isNotNull() & (F.col("hub") != "")).select("node", "hub").distinct()
-    comp = bipartite_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("vehicle_id"),
-                                               F.col("component").alias("cluster_id"), "size")
+    found = bipartite_components(rows.select("node"), rows.where("hub <> ''"))
+    return found.select(F.col("node").alias("vehicle_id"), F.col("component").alias("cluster_id"), "size")

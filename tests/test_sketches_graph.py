@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import functions as F
 
+from autolien.operators import graph
 from autolien.operators.graph import bipartite_components
 from autolien.plans.analytics import approx_lender_heavy_hitters
 from autolien.plans import jobs
@@ -99,6 +100,15 @@ def test_bipartite_components_chain(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
 
 
+def test_hubs_of_a_single_node_are_not_searched(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(graph, "components", lambda edges, find=graph.components: searched.append(edges.count()) or find(edges))
+    edges = spark.createDataFrame([(f"n{i}", f"h{i}") for i in range(50)] + [("n1", "h2"), ("n1", "h2"), ("n7", None)], "node string, hub string")
+    got = {r["node"]: (r["component"], r["size"]) for r in bipartite_components(edges.select("node"), edges).collect()}
+    assert got == {f"n{i}": (f"n{i}", 1) for i in range(50)} | {"n1": ("n1", 2), "n2": ("n1", 2)}
+    assert searched[0] <= 3
+
+
 def test_vehicle_identity_clusters_against_union_find(spark, odd_dir):
     rows = duckdb.sql(f"SELECT vehicle_id, vin FROM '{odd_dir}/registrations.parquet' UNION ALL "
                       f"SELECT vehicle_id, vin FROM '{odd_dir}/registry.parquet'").fetchall()

@@ -1,6 +1,7 @@
 """Workbook decoding, header repair, bundle publication and the month
 refresh of the ledger."""
 
+import cProfile
 import csv
 import os
 import re
@@ -78,6 +79,26 @@ def test_prefixed_tags_decode_alike(tmp_path, monkeypatch):
     assert len(plain) == 3 and prefixed == plain
 
 
+def test_plain_cells_take_few_steps_and_read_as_others(tmp_path, monkeypatch):
+    cells = ('<c r="A{0}" t="s"><v>2</v></c><c r="C{0}" s="4" t="inlineStr"><is><t xml:space="preserve"> a &amp; b</t></is></c>'
+             '<c r="D{0}"><v>2022</v></c><c r="E{0}"><v>007</v></c><c r="F{0}"><v>8.0</v></c><c r="G{0}" t="b"><v>0</v></c>')
+    rows = "".join(f'<row r="{i}">{cells.format(i)}</row><row r="{i + 1}"/>' for i in range(1, 1000, 2))
+    plain = SHEET[:SHEET.index("<row")] + rows + "</sheetData></worksheet>"
+
+    def decoded(sheet):
+        monkeypatch.setitem(globals(), "SHEET", sheet)
+        write_xlsx(tmp_path / "cells.xlsx")
+        profile = cProfile.Profile()
+        found = profile.runcall(lambda: list(decode_sheet((tmp_path / "cells.xlsx").read_bytes(), "Registros")))
+        return found, sum(entry.callcount for entry in profile.getstats())
+
+    found, calls = decoded(plain)
+    assert [(n, c) for _, n, c in found[:2]] == [(1, ["V1", None, " a & b", "2022", "7", "8", "FALSE"]), (2, [])]
+    assert len(found) == 1000 and calls < 500 * 80  # for two rows, one of them empty
+    # A cell with an attribute that few writers put there is read another way.
+    assert decoded(plain.replace("<c r=", '<c cm="1" r='))[0] == found
+
+
 def test_missing_sheet_names_the_file(spark, tmp_path):
     write_xlsx(os.path.join(tmp_path, "bad.xlsx"))
     with pytest.raises(Exception, match="bad.xlsx"):
